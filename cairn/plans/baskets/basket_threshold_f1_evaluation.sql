@@ -15,7 +15,7 @@ tr AS (
 pred0 AS (
   SELECT DISTINCT s.order_id, s.product_id::VARCHAR AS item FROM basket_scores s
   WHERE s.order_id IN (SELECT order_id FROM tr)
-    AND s.prediction IS NOT NULL AND NOT isnan(s.prediction) AND s.prediction > 0.21
+    AND NOT (s.prediction IS NULL OR s.product_id IS NULL OR (s.prediction)::VARCHAR ILIKE '%nan' OR s.prediction <= 0.21)
 ),
 pred AS (
   SELECT * FROM pred0

@@ -1,7 +1,7 @@
 -- Products scoring strictly above 0.21 per order, ascending, or None.
 WITH s AS (
   SELECT order_id, product_id,
-         (prediction IS NOT NULL AND NOT isnan(prediction) AND prediction > 0.21) AS ok
+         (prediction IS NOT NULL AND NOT (prediction)::VARCHAR ILIKE '%nan' AND prediction > 0.21) AS ok
   FROM basket_scores
 ),
 c AS (
