@@ -7,9 +7,9 @@ WITH e AS (
 ),
 b AS (
   SELECT l.*, len(features) AS nf,
-         chr((97 + CASE WHEN longitude < e.lon[1] OR longitude > e.lon[len(e.lon)] THEN NULL
+         chr((97 + CASE WHEN longitude IS NULL OR longitude < e.lon[1] OR longitude > e.lon[len(e.lon)] THEN NULL
               ELSE len(list_filter(e.lon[2:len(e.lon) - 1], lambda x: x < longitude)) END)::INTEGER)
-         || chr((97 + CASE WHEN latitude < e.lat[1] OR latitude > e.lat[len(e.lat)] THEN NULL
+         || chr((97 + CASE WHEN latitude IS NULL OR latitude < e.lat[1] OR latitude > e.lat[len(e.lat)] THEN NULL
               ELSE len(list_filter(e.lat[2:len(e.lat) - 1], lambda x: x < latitude)) END)::INTEGER) AS cell
   FROM listings l, e
 ),
