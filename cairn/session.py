@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -26,13 +27,12 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8) -> SparkSession
     )
 
 
-def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for ``purpose`` under the cluster's shared checkpoint folder.
+def shared_root(spark: SparkSession) -> str:
+    """The cluster's shared work folder, ``spark.checkpoint.dir``.
 
-    The folder named by ``spark.checkpoint.dir`` is used when the session has
-    one. A local-mode session without it gets a fresh folder on this machine;
-    on a cluster the setting is required, since a machine-local folder is not
-    visible to the executors.
+    A local-mode session without the setting gets a fresh folder on this
+    machine; on a cluster the setting is required, since a machine-local
+    folder is not visible to the executors.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
@@ -43,10 +43,18 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
         spark.conf.set("spark.checkpoint.dir", base)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(base, "rdd"))
-    return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
+    return base
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable, using the shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        work_dir(spark, "rdd")
+def work_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh, unique folder for ``purpose`` under the shared work folder."""
+    return os.path.join(shared_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def stable_dir(spark: SparkSession, setting: str, kind: str, name: str, source: str) -> str:
+    """A folder that is the same on every run for (``name``, ``source``), so a rerun finds
+    what an earlier run stored: under the folder named by ``setting`` when set, else
+    under ``<shared work folder>/<kind>``."""
+    base = spark.conf.get(setting, None) or os.path.join(shared_root(spark), kind)
+    key = hashlib.md5(source.encode()).hexdigest()[:10]
+    return os.path.join(base, f"{name}-{key}")

@@ -9,14 +9,13 @@ run cannot damage a table another run is reading.
 
 from __future__ import annotations
 
-import hashlib
 import time
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cairn.session import work_dir
+from cairn.session import stable_dir
 
 
 def _fs(spark: SparkSession, path: str):
@@ -50,9 +49,5 @@ def stored_table(spark: SparkSession, path: str, build: Callable[[], DataFrame])
 
 
 def default_store(spark: SparkSession, name: str, source: str) -> str:
-    """A store folder for ``name`` built from ``source``: ``cairn.store.dir`` or the shared work folder."""
-    base = spark.conf.get("cairn.store.dir", None)
-    if not base:
-        base = work_dir(spark, "store").rsplit("/", 1)[0] + "/store"
-    key = hashlib.md5(source.encode()).hexdigest()[:10]
-    return f"{base.rstrip('/')}/{name}-{key}"
+    """A store folder for ``name`` built from ``source``: under ``cairn.store.dir`` or the shared work folder."""
+    return stable_dir(spark, "cairn.store.dir", "store", name, source)
