@@ -58,3 +58,8 @@ def stable_dir(spark: SparkSession, setting: str, kind: str, name: str, source:
     base = spark.conf.get(setting, None) or os.path.join(shared_root(spark), kind)
     key = hashlib.md5(source.encode()).hexdigest()[:10]
     return os.path.join(base, f"{name}-{key}")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint()`` write under the shared work folder."""
+    shared_root(spark)
