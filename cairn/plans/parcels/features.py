@@ -214,3 +214,20 @@ def narrowed(df: DataFrame) -> DataFrame:
 
 def parcel_schema() -> T.StructType:
     return SCHEMAS["parcels"]
+
+
+def parcel_error_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valuation error per county code and sale month: where and when estimates drift.
+
+    Distinct sales are left-joined to parcels; the county code is the first
+    4 characters of the census block (null for unknown parcels or blocks).
+    """
+    rows = joined_sales(spark, base_dir)
+    return rows.groupBy(
+        F.substring("rawcensustractandblock", 1, 4).alias("region"),
+        F.date_format("transactiondate", "yyyy-MM").alias("month"),
+    ).agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.avg("logerror").alias("mean_logerror"),
+        F.avg(F.abs("logerror")).alias("mean_abs_logerror"),
+    )
