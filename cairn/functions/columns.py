@@ -90,3 +90,37 @@ def epoch_to_timestamp_ntz(seconds: Column) -> Column:
 
 def month_third(day: Column) -> Column:
     return F.when(day < 10, 1).when(day < 20, 2).otherwise(3)
+
+
+def fill_missing(value, fill) -> Column:
+    """``value`` with null and NaN replaced by ``fill``."""
+    v = F.col(value) if isinstance(value, str) else value
+    return F.coalesce(F.nanvl(v.cast("double"), F.lit(None).cast("double")), F.lit(fill))
+
+
+def sanitize_numeric(value, nan_to: float = 0.0, largest: float = 1.7976931348623157e308) -> Column:
+    """NaN (and null) become ``nan_to``; +/- infinity become +/- the largest finite double."""
+    v = (F.col(value) if isinstance(value, str) else value).cast("double")
+    return (
+        F.when(v.isNull() | F.isnan(v), F.lit(nan_to))
+        .when(v == float("inf"), F.lit(largest))
+        .when(v == float("-inf"), F.lit(-largest))
+        .otherwise(v)
+    )
+
+
+def patch_value(column: str, key: str, key_value, new_value) -> Column:
+    """``column`` with the cell of the row whose ``key`` equals ``key_value`` replaced."""
+    return F.when(F.col(key) == F.lit(key_value), F.lit(new_value)).otherwise(F.col(column))
+
+
+def offset(column: str, by: float) -> Column:
+    """``column`` minus ``by`` (add it back with a negative ``by``)."""
+    return F.col(column) - F.lit(by)
+
+
+def f_beta(tp: Column, fp: Column, fn: Column, beta: float = 1.0) -> Column:
+    """(1 + b^2) tp / ((1 + b^2) tp + fp + b^2 fn); null when the denominator is 0."""
+    b2 = beta * beta
+    num = F.lit(1 + b2) * tp.cast("double")
+    return F.try_divide(num, num + fp.cast("double") + F.lit(b2) * fn.cast("double"))

@@ -67,3 +67,43 @@ def mode_by(
         F.max(F.struct(F.col("_c"), (-F.col(value)).alias("_neg"), F.col(value).alias("_v"))).alias("_m")
     )
     return best.select(*keys, F.col("_m._v").alias(out))
+
+
+# Aggregate builders by method name, for named grouped statistics.
+METHODS = {
+    "count": F.count,
+    "sum": F.sum,
+    "min": F.min,
+    "max": F.max,
+    "mean": F.avg,
+    "median": F.median,
+    "std": F.stddev_samp,
+    "nunique": F.count_distinct,
+}
+
+
+def group_stats(
+    df: DataFrame,
+    keys: Sequence[str],
+    target: str,
+    methods: Sequence[str],
+    attach: bool = False,
+) -> DataFrame:
+    """Named statistics of ``target`` per group: ``_{keys}_{method}_by_{target}``.
+
+    Rows with a null key are left out of the groups. With ``attach`` the
+    statistics are joined back to every row of ``df`` (rows with null keys get
+    nulls); otherwise one row per group is returned. ``median`` buffers a
+    group in one task; use :func:`group_quantile` for groups that may be huge.
+    """
+    keys = list(keys)
+    prefix = "_" + "_".join(keys)
+    aggs = [METHODS[m](F.col(target)).alias(f"{prefix}_{m}_by_{target}") for m in methods]
+    present = F.col(keys[0]).isNotNull()
+    for k in keys[1:]:
+        present = present & F.col(k).isNotNull()
+    stats = df.where(present).groupBy(*keys).agg(*aggs)
+    if not attach:
+        return stats
+    return df.join(stats, keys, "left")
+

@@ -4,13 +4,21 @@ date-ordered or k-fold validation, and the six-month blended submission."""
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators.binning import exact_quantiles
-from cairn.operators.models import Boosting, assemble, fit_ols, fit_regressor, regression_curve
+from cairn.operators.models import (
+    Boosting,
+    assemble,
+    fit_ols,
+    fit_regressor,
+    regression_curve,
+    sized_for_training,
+)
 from cairn.operators.ranking import row_numbers
 from cairn.operators.splits import balanced_folds
 from cairn.plans.parcels.features import (
@@ -98,6 +106,16 @@ def tree_features(table: DataFrame) -> list[str]:
     return numeric + ENGINEERED + [f"{c}_flag" for c in PARCEL_STRINGS]
 
 
+def regressor_settings(depth: int = 5, seed: int = 42) -> Boosting:
+    """Log-error boosting: rate 0.037, up to 60 rounds, stop after 50 without improvement.
+
+    Leaves need at least 20 sales: log errors are mostly noise, and a first
+    tree (which MLlib adds at full weight) fitted to single sales would
+    carry that noise into every later round.
+    """
+    return Boosting(rounds=60, depth=depth, rate=0.037, patience=50, seed=seed, min_rows_per_leaf=20)
+
+
 def training_median(train: DataFrame) -> float | None:
     q = exact_quantiles(train, "logerror", [0.5])
     return q[0] if q else None
@@ -123,7 +141,7 @@ def parcel_single_model_submission(
 ) -> DataFrame:
     """One boosted regressor validated on the sales after the first ``n_train`` by date,
     its prediction repeated across the six months."""
-    settings = settings or Boosting(rounds=60, depth=5, rate=0.037, patience=50)
+    settings = settings or regressor_settings()
     table = model_parcels(parcels(spark, base_dir))
     rows = _training_rows(spark, base_dir, table)
     features = tree_features(table)
@@ -149,23 +167,26 @@ def parcel_regressor_cv(
 
     The final model is refitted on all rows with the largest best round.
     """
-    settings = settings or Boosting(rounds=60, depth=5, rate=0.037, patience=50)
+    settings = settings or regressor_settings()
     table = model_parcels(parcels(spark, base_dir))
     rows = _training_rows(spark, base_dir, table)
     features = tree_features(table)
     folded = balanced_folds(rows, ["parcelid", "transactiondate", "logerror"], k, seed)
     data = assemble(folded, features).persist(StorageLevel.MEMORY_AND_DISK)
-    results = []
-    for fold in range(k):
+
+    def run(fold: int):
         train, valid = data.where(F.col("fold") != fold), data.where(F.col("fold") == fold)
         n = valid.count()
         if n == 0:
-            results.append((fold, 0, None, None))
-            continue
+            return fold, 0, None, None
         b, mae = regression_curve(train, valid, "logerror", settings)
-        results.append((fold, n, mae, b))
+        return fold, n, mae, b
+
+    # Folds are independent fits; running them from threads lets their small jobs overlap.
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        results = list(pool.map(run, range(k)))
     largest = max((r[3] for r in results if r[3]), default=settings.rounds)
-    settings.regressor("logerror", rounds=largest).fit(data)
+    settings.regressor("logerror", rounds=largest).fit(sized_for_training(data))
     log.info("refitted on all rows with %s rounds", largest)
     return spark.createDataFrame(results, "fold int, rows bigint, mae double, best_round int")
 
@@ -187,24 +208,27 @@ def valuation_error_blend(
     features_ols = ols_features(stored) + DATE_FEATURES
     coefs, intercept = ols_fit_table(all_rows, features_ols)
     features = tree_features(table)
-    first = Boosting(rounds=60, depth=5, rate=0.037, patience=50, seed=seed)
-    second = Boosting(rounds=60, depth=6, rate=0.037, patience=50, seed=seed + 1)
+    first = regressor_settings(depth=5, seed=seed)
+    second = regressor_settings(depth=6, seed=seed + 1)
     models = {}
     for name, settings, max_bed in (("xgb", first, 8.0), ("lgb", second, None)):
         rows = _training_rows(spark, base_dir, table, max_bed)
         folded = balanced_folds(rows, ["parcelid", "transactiondate", "logerror"], k, seed)
         data = assemble(folded, features).persist(StorageLevel.MEMORY_AND_DISK)
-        rounds = []
-        for fold in range(k):
+
+        def run(fold: int, data=data, settings=settings, name=name):
             train, valid = data.where(F.col("fold") != fold), data.where(F.col("fold") == fold)
             if valid.isEmpty():
-                continue
+                return None
             b, mae = regression_curve(train, valid, "logerror", settings)
             median = training_median(train)
             base_mae = valid.agg(F.avg(F.abs(F.col("logerror") - F.lit(median)))).first()[0]
             log.info("%s fold %s: MAE %.5f at round %s; training median %.5f", name, fold, mae, b, base_mae)
-            rounds.append(b)
-        final = settings.regressor("logerror", rounds=max(rounds, default=settings.rounds)).fit(data)
+            return b
+
+        with ThreadPoolExecutor(max_workers=k) as pool:
+            rounds = [b for b in pool.map(run, range(k)) if b is not None]
+        final = settings.regressor("logerror", rounds=max(rounds, default=settings.rounds)).fit(sized_for_training(data))
         models[name] = final
     scored = assemble(table, features)
     for name, model in models.items():

@@ -145,8 +145,8 @@ def test_distinct_buyers_within_error(spark, sf001):
 
 def test_distinct_buyers_sketch_path(spark, sf001):
     # With every product sketched, small products still come out exact and big ones within 5%.
-    got = basket_features.product_distinct_buyers_approx(spark, sf001, sketch_above=0).toPandas()
-    exact = basket_features.product_distinct_buyers_approx(spark, sf001, sketch_above=10**12).toPandas()
+    got = basket_features.product_distinct_buyers_approx(spark, sf001, heavy_share=0.0).toPandas()
+    exact = basket_features.product_distinct_buyers_approx(spark, sf001, heavy_share=2.0).toPandas()
     m = got.merge(exact, on="product_id")
     assert ((m.buyers_estimate_x - m.buyers_estimate_y).abs() <= 0.05 * m.buyers_estimate_y).all()
 
@@ -205,3 +205,24 @@ def test_materialize_ignores_an_incomplete_attempt(spark, sf001):
     out = parcel_submissions.parcel_materialize(spark, sf001, store=store)
     assert out.count() == spark.read.parquet(f"{sf001}/parcels.parquet").count()
     assert len(os.listdir(store)) == 2
+
+
+def test_truncated_booster_equals_refit(spark):
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.ml.linalg import Vectors
+
+    from cairn.operators.models import Boosting, truncated_margin
+
+    rng = np.random.default_rng(3)
+    rows = [(float(rng.random() < 0.4), Vectors.dense(rng.normal(size=4).tolist())) for _ in range(300)]
+    df = spark.createDataFrame(rows, ["y", "features"])
+    settings = Boosting(rounds=8, depth=3)
+    full = settings.classifier("y").fit(df)
+    short = settings.classifier("y", rounds=5).fit(df)
+    got = truncated_margin(full, df, 5, "m").select(
+        (1 / (1 + F.exp(-2 * F.col("m")))).alias("p"), "features"
+    )
+    want = short.transform(df).select(vector_to_array("probability")[1].alias("q"), "features")
+    a = [r.p for r in got.collect()]
+    b = [r.q for r in want.collect()]
+    assert np.allclose(a, b, atol=1e-12)
