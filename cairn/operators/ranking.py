@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cairn.session import ensure_checkpoint_dir
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -43,12 +45,18 @@ def row_numbers(
     """
     cols = _as_columns(order)
     n = _partitions(df, partitions)
+    ensure_checkpoint_dir(df.sparkSession)
+    # The sorted partitions are written once (reliable checkpoint in the shared
+    # folder): range boundaries come from a seeded sample, and two separate
+    # evaluations of the range shuffle could cut different boundaries, so the
+    # per-partition counts and the positions must come from the same data.
     ranked = (
         df.repartitionByRange(n, *cols)
         .sortWithinPartitions(*cols)
         .withColumn("_cairn_id", F.monotonically_increasing_id())
         .withColumn("_cairn_part", F.shiftright("_cairn_id", 33))
         .withColumn("_cairn_local", F.col("_cairn_id").bitwiseAND(F.lit(_LOW_BITS)))
+        .checkpoint(eager=True)
     )
     counts = ranked.groupBy("_cairn_part").agg(F.count(F.lit(1)).alias("_cairn_n"))
     before = Window.orderBy("_cairn_part").rowsBetween(Window.unboundedPreceding, -1)
