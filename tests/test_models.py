@@ -125,3 +125,8 @@ def test_duplicate_pairs_scores_are_symmetric(spark, sf0001):
     again = question_models.duplicate_pairs(spark, work).toPandas().set_index("test_id")
     joined = out.join(again, rsuffix="_swapped")
     assert np.abs(joined.is_duplicate - joined.is_duplicate_swapped).max() < 1e-6
+
+
+def test_reorder_model_beats_none_on_held_out_orders(spark, sf001):
+    _, _, f1, none_f1 = basket_models.fit_reorder_model(spark, sf001, basket_models.default_boosting())
+    assert f1 > none_f1
