@@ -41,11 +41,15 @@ def _both_orders(features: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_pairs(
-    spark: SparkSession, base_dir: str, holdout: float = 0.1, seed: int = 1234,
-    settings: Boosting | None = None, output: str | None = None,
-) -> DataFrame:
-    """Duplicate probability for every pair to score (``test_id``, ``is_duplicate``)."""
+def fit_pair_model(
+    spark: SparkSession, base_dir: str, holdout: float = 0.1, seed: int = 1234, settings: Boosting | None = None
+):
+    """Train on labelled pairs (both orders) less a holdout of pair ids.
+
+    Returns the model, the feature rows of every pair in both orders, and
+    holdout metrics: weighted log loss, that of the constant weighted rate,
+    accuracy at 0.5 and the number of rounds kept.
+    """
     settings = settings or Boosting(rounds=40, depth=4, rate=0.1, patience=3)
     raw = pairs(spark, base_dir)
     cleaned = raw.select(
@@ -64,13 +68,25 @@ def duplicate_pairs(
     labelled = data.where(F.col("is_duplicate").isNotNull())
     train, valid = labelled.where(~F.col("_hold")), labelled.where(F.col("_hold"))
     model, rounds, _ = fit_binary(train, valid, "label", settings, weight="weight")
+    metrics = {"rounds": rounds}
     if not valid.isEmpty():
         held = positive_probability(model.transform(valid), "p")
-        loss = binary_log_loss(held, "label", "p", F.col("weight"))
         rate = held.agg((F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).alias("r")).first()["r"]
-        constant = binary_log_loss(held.withColumn("p", F.lit(rate)), "label", "p", F.col("weight"))
-        accuracy = held.agg(F.avg(((F.col("p") > 0.5).cast("double") == F.col("label")).cast("double"))).first()[0]
-        log.info("holdout weighted log loss %.5f (constant %.5f), accuracy %.4f, rounds %s", loss, constant, accuracy, rounds)
+        metrics["log_loss"] = binary_log_loss(held, "label", "p", F.col("weight"))
+        metrics["constant_log_loss"] = binary_log_loss(held.withColumn("p", F.lit(rate)), "label", "p", F.col("weight"))
+        metrics["accuracy"] = held.agg(
+            F.avg(((F.col("p") > 0.5).cast("double") == F.col("label")).cast("double"))
+        ).first()[0]
+    log.info("holdout metrics %s", metrics)
+    return model, data, metrics
+
+
+def duplicate_pairs(
+    spark: SparkSession, base_dir: str, holdout: float = 0.1, seed: int = 1234,
+    settings: Boosting | None = None, output: str | None = None,
+) -> DataFrame:
+    """Duplicate probability for every pair to score (``test_id``, ``is_duplicate``)."""
+    model, data, _ = fit_pair_model(spark, base_dir, holdout, seed, settings)
     to_score = data.where(F.col("is_duplicate").isNull())
     scored = positive_probability(model.transform(to_score), "p")
     out = scored.groupBy(F.col("id").alias("test_id")).agg(F.avg("p").alias("is_duplicate"))

@@ -130,3 +130,9 @@ def test_duplicate_pairs_scores_are_symmetric(spark, sf0001):
 def test_reorder_model_beats_none_on_held_out_orders(spark, sf001):
     _, _, f1, none_f1 = basket_models.fit_reorder_model(spark, sf001, basket_models.default_boosting())
     assert f1 > none_f1
+
+
+def test_pair_model_beats_constant_rate_on_holdout(spark, sf001):
+    _, _, metrics = question_models.fit_pair_model(spark, sf001)
+    assert metrics["log_loss"] < metrics["constant_log_loss"]
+    assert 0.0 <= metrics["accuracy"] <= 1.0
