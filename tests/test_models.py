@@ -136,3 +136,16 @@ def test_pair_model_beats_constant_rate_on_holdout(spark, sf001):
     _, _, metrics = question_models.fit_pair_model(spark, sf001)
     assert metrics["log_loss"] < metrics["constant_log_loss"]
     assert 0.0 <= metrics["accuracy"] <= 1.0
+
+
+def test_stacking_tables_rows_and_probabilities(spark, sf001):
+    out = listing_models.listing_stacking_tables(spark, sf001).toPandas()
+    listings = spark.read.parquet(f"{sf001}/listings.parquet").select("listing_id", "interest_level").toPandas()
+    assert len(out) == len(listings)
+    train = out[out.train]
+    assert len(train) == listings.interest_level.notna().sum()
+    assert set(train.lead) <= {0, 1, 2}
+    scored_ids = set(listings[listings.interest_level.isna()].listing_id)
+    assert set(out[~out.train].lead) == scored_ids
+    p = out[["high", "medium", "low"]].to_numpy()
+    assert np.abs(p.sum(axis=1) - 1).max() < 1e-9 and (p >= 0).all()
