@@ -51,7 +51,7 @@ def mix(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
-    quality_col: str | None = None,
+    quality: DataFrame | None = None,
     share: float = 1.0,
     most: int = 3,
     seed: int = 0,
@@ -67,23 +67,30 @@ def mix(
 
     Returns one row per row of ``docs``: ``id_col``, ``size`` (words),
     ``source_size``, ``target``, ``repeats`` and ``taken`` (size times repeats).
-    Reruns agree, as the keys are drawn from ``seed`` and the identifier. Null
-    texts have no words; null or non-positive qualities count as 1; a repeated row
-    counts as another document. Other columns are ignored.
+    ``quality`` has ``id_col`` and ``quality``, the mean counting where an
+    identifier repeats; documents that it lacks, and qualities that are null or not
+    positive, count as 1. Reruns agree, as the keys are drawn from ``seed`` and the
+    identifier. Null texts have no words; a repeated row counts as another
+    document. Other columns are ignored.
 
     No task holds a whole source: keys are cut into classes, whose sums place each
     class in its source's order, and only a class is sorted by row.
     """
-    quality = F.col(quality_col).cast("double") if quality_col else F.lit(1.0)
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 11).cast("double")
-    uniform = (bits + 0.5) / F.lit(float(1 << 53))
     rows = docs.select(
         F.col(id_col).alias("id"),
         F.coalesce(F.col(source_col), F.lit("")).alias("name"),
         F.col(source_col).isNull().alias("nameless"),
         word_count(F.col(text_col)).alias("size"),
-        (-F.log(uniform) / F.when(quality > 0, quality).otherwise(F.lit(1.0))).alias("key"),
     )
+    good = F.lit(1.0)
+    if quality is not None:
+        # Texts have been counted by now, so that the join moves a few numbers a row.
+        means = quality.groupBy(F.col(id_col).alias("id")).agg(F.avg("quality").alias("quality"))
+        rows = rows.join(means, "id", "left")
+        good = F.when(F.col("quality") > 0, F.col("quality")).otherwise(good)
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("id")), 11).cast("double")
+    uniform = (bits + 0.5) / F.lit(float(1 << 53))
+    rows = rows.select("id", "name", "nameless", "size", (-F.log(uniform) / good).alias("key"))
     rows = settle(rows.withColumn("class", F.floor(F.log2("key") * CLASSES)))
 
     classes = rows.groupBy("nameless", "name", "class").agg(F.sum("size").alias("class_size"))

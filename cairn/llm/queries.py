@@ -7,15 +7,18 @@ easy to compare between runs.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.llm.exact_dedup import content_groups
+from cairn.llm.main_text import main_texts
 from cairn.llm.mixing import mix
 from cairn.llm.packing import pack_documents
 from cairn.llm.tables import read
+from cairn.llm.warc import archive_round_trip
 
 
 def vocabulary_path(name: str) -> str:
@@ -29,18 +32,15 @@ def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
-def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents with a sampling weight: 2 where labelled good, 1/2 where labelled poor, 1 where not labelled."""
-    marks = labels.groupBy("doc_id").agg(F.avg("quality").alias("_mean"))
-    return docs.join(marks, "doc_id", "left").withColumn(
-        "sampling_quality", F.coalesce(F.pow(F.lit(2.0), 2 * F.col("_mean") - 1), F.lit(1.0))
-    )
+def sampling_quality(labels: DataFrame) -> DataFrame:
+    """Sampling weights from labels: 2 for good documents, 1/2 for poor ones."""
+    return labels.select("doc_id", F.when(F.col("quality") == 1, 2.0).when(F.col("quality") == 0, 0.5).alias("quality"))
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document a mix of sources takes, good documents first."""
-    docs = read(spark, base_dir, "documents").select("doc_id", "text", "source")
-    mixed = mix(with_quality(docs, read(spark, base_dir, "labels")), quality_col="sampling_quality")
+    quality = sampling_quality(read(spark, base_dir, "labels"))
+    mixed = mix(read(spark, base_dir, "documents"), quality=quality)
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
 
 
@@ -50,3 +50,16 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts and other markup."""
+    texts = main_texts(read(spark, base_dir, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def page_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every web page's record, as read back from archives that hold each distinct page once."""
+    date = dt.datetime.now(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    records = archive_round_trip(spark, read(spark, base_dir, "pages"), date)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "verified")
