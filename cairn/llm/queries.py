@@ -18,6 +18,7 @@ from cairn.llm.main_text import main_texts
 from cairn.llm.mixing import mix
 from cairn.llm.packing import pack_documents
 from cairn.llm.tables import read
+from cairn.llm.toxicity import fit, scorer
 from cairn.llm.warc import archive_round_trip
 
 
@@ -63,3 +64,15 @@ def page_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     date = dt.datetime.now(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     records = archive_round_trip(spark, read(spark, base_dir, "pages"), date)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "verified")
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How toxic each document is, judged by similar documents of the four fifths of labels that are not held out."""
+    docs, labels = read(spark, base_dir, "documents"), read(spark, base_dir, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    judge = scorer(docs, fit(docs, labels.where(~held_out)))
+    scored = docs.select("doc_id", held_out.alias("held_out"), judge("text").alias("judged"))
+    score = F.col("judged.score")
+    return scored.select(
+        "doc_id", "held_out", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), "judged.evidence"
+    )

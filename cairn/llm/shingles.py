@@ -33,49 +33,50 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 _UP, _DOWN = _powers(_CHUNK + 1)
 
 
-def word_hashes(text: np.ndarray) -> np.ndarray:
-    """One 64-bit hash per word of a text's bytes, in order.
+def word_hashes(text: np.ndarray, beginnings: tuple[int, ...] = ()) -> list[np.ndarray]:
+    """One 64-bit hash per word of a text's bytes, in order, then one array per length of ``beginnings``.
 
     Words are runs of bytes other than space, tab, line feed, vertical tab,
     form feed and carriage return; ASCII capitals count as small letters. A
     word's hash is a polynomial in its bytes, read off a running sum over the
-    whole text, so that texts of any length need a few array operations only.
+    text, so that a text needs a few array operations whatever its number of
+    words. The further arrays hash the first so many bytes of longer words.
     """
-    if not len(text):
-        return np.empty(0, np.uint64)
-    inside = np.empty(len(text) + 2, dtype=bool)
-    inside[0] = inside[-1] = False
+    inside = np.zeros(len(text) + 2, dtype=bool)
     np.logical_not(_SPACE[text], out=inside[1:-1])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
-    if len(text) <= _CHUNK:
-        return _hash_words(text, starts, ends)
-    out, first = [], 0
+    parts, first = [], 0
     while first < len(starts):
         last = max(first + 1, int(np.searchsorted(ends, starts[first] + _CHUNK, side="right")))
-        begin, end = int(starts[first]), int(ends[last - 1])
-        if end - begin > _CHUNK:
-            out.append(np.array([_hash_long_word(text[begin:end])], np.uint64))
-        else:
-            out.append(_hash_words(text[begin:end], starts[first:last] - begin, ends[first:last] - begin))
+        begin = int(starts[first])
+        parts.append(_hash_words(text[begin : int(ends[last - 1])], starts[first:last] - begin, ends[first:last] - begin, beginnings))
         first = last
-    return np.concatenate(out) if out else np.empty(0, np.uint64)
+    if len(parts) == 1:
+        return parts[0]
+    return [np.concatenate(x) for x in zip(*parts, strict=True)] or [np.empty(0, np.uint64)] * (1 + len(beginnings))
 
 
-def _hash_words(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _hash_words(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, beginnings: tuple[int, ...]) -> list[np.ndarray]:
+    if len(text) > _CHUNK:
+        return [_hash_long_word(text), *(_hash_long_word(text[:n]) for n in beginnings)]
     sums = np.zeros(len(text) + 1, dtype=np.uint64)
     np.cumsum((_LOWER[text].astype(np.uint64) + np.uint64(1)) * _UP[: len(text)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _DOWN[starts])
+    out = [mix((sums[ends] - sums[starts]) * _DOWN[starts])]
+    for n in beginnings:
+        longer = starts[ends - starts > n]
+        out.append(mix((sums[longer + n] - sums[longer]) * _DOWN[longer]))
+    return out
 
 
-def _hash_long_word(word: np.ndarray) -> np.uint64:
-    """Hash of one word longer than the table of powers."""
+def _hash_long_word(word: np.ndarray) -> np.ndarray:
+    """The hash of one word that may be longer than the table of powers."""
     total = 0
     for at in range(0, len(word), _CHUNK):
         part = word[at : at + _CHUNK]
         value = int(((_LOWER[part].astype(np.uint64) + np.uint64(1)) * _UP[: len(part)]).sum(dtype=np.uint64))
         total = (total + value * pow(int(_BASE), at, 1 << 64)) % (1 << 64)
-    return mix(np.array([total], np.uint64))[0]
+    return mix(np.array([total], np.uint64))
 
 
 def shingle_set(text: np.ndarray, width: int) -> np.ndarray:
@@ -84,7 +85,7 @@ def shingle_set(text: np.ndarray, width: int) -> np.ndarray:
     A text with fewer words has one shingle, its whole word sequence; a text
     without words has none.
     """
-    words = word_hashes(text)
+    words = word_hashes(text)[0]
     if not len(words):
         return words
     width = min(width, len(words))
