@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cairn.llm.exact_dedup import content_groups
 from cairn.llm.main_text import main_texts
 from cairn.llm.mixing import mix
+from cairn.llm.near_dedup import near_duplicates
 from cairn.llm.packing import pack_documents
 from cairn.llm.tables import read
 from cairn.llm.toxicity import fit, scorer
@@ -76,3 +77,8 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", "held_out", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), "judged.evidence"
     )
+
+
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share 85% of their three-word sequences, directly or through others."""
+    return near_duplicates(read(spark, base_dir, "documents"), width=3, percent=85)

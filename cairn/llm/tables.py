@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cairn.session import shared_root, work_dir
+from cairn.session import work_dir
 
 #: Parts into which the rows of one key are dealt, so that no task holds a whole group.
 SALTS = 64
@@ -16,17 +16,17 @@ def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Compute narrow ``rows`` once, in a checkpoint that survives lost executors."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()
+def settle(rows: DataFrame, purpose: str = "settled") -> DataFrame:
+    """Compute ``rows`` once, as a Parquet table in the cluster's shared folder, which survives lost executors.
 
-
-def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute wide ``rows`` once, as a Parquet table in the shared folder."""
-    path = work_dir(rows.sparkSession, purpose)
+    The table goes when the session's process ends.
+    """
+    spark = rows.sparkSession
+    path = work_dir(spark, purpose)
     rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def salt(*columns: str | Column) -> Column:

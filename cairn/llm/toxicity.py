@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairn.llm.shingles import text_bytes, word_hashes
-from cairn.llm.tables import store
+from cairn.llm.tables import settle
 
 #: Bytes of a word's beginning that count as terms too, so that inflected and compound words share terms.
 BEGINNINGS = (4, 5, 6, 7)
@@ -174,7 +174,7 @@ def fit(
     examples = texts.join(F.broadcast(chosen), "doc_id").groupBy("text").agg(
         F.min("doc_id").alias("doc_id"), F.max("toxic").cast("int").alias("toxic")
     )
-    examples = store(examples.select("doc_id", "toxic", "text"), "toxicity-examples")
+    examples = settle(examples.select("doc_id", "toxic", "text"), "toxicity-examples")
     total, positive = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

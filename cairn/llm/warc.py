@@ -16,7 +16,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cairn.llm.tables import salt, settle, work_dir
+from cairn.llm.tables import salt, settle
+from cairn.session import work_dir
 
 CHUNK = 1 << 20
 RECORDS = (
