@@ -17,7 +17,7 @@ from cairn.llm.tables import salt, settle
 #: Minima per band, and bands. Two sets of similarity 0.85 share no band once in a million times, of 0.8 once in 20,000.
 ROWS, BANDS = 5, 25
 #: Minima in all; each keeps BITS low bits, packed into 64-bit integers.
-HASHES, BITS = 128, 2
+HASHES, BITS = 256, 2
 SLOTS = 64 // BITS
 _FACTORS = (np.random.default_rng(20240229).integers(0, 1 << 31, HASHES, dtype=np.uint64) * 2 + 1).astype(np.uint32)
 _SKETCH = "id long, n long, content binary, bands array<long>, low array<long>"
@@ -83,20 +83,20 @@ def sketches(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFra
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full sets are similar enough."""
+    """The pairs (``a``, ``b``, and the ``ties`` of ``b``) whose full sets are similar enough."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             keep = []
-            for x, y in zip(rows.column(2), rows.column(3), strict=True):
+            for x, y in zip(rows.column(3), rows.column(4), strict=True):
                 both, either = jaccard_counts(*(np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y)))
                 keep.append(100 * both >= percent * either)
-            yield pa.RecordBatch.from_arrays(rows.columns[:2], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield pa.RecordBatch.from_arrays(rows.columns[:3], ["a", "b", "ties"]).filter(pa.array(keep, pa.bool_()))
 
-    matched = pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right")
-    return settle(matched.mapInArrow(run, "a long, b long"))
+    matched = pairs.join(right, "b").join(left, "a").select("a", "b", "ties", "left", "right")
+    return settle(matched.mapInArrow(run, "a long, b long, ties long"))
 
 
 def near_duplicates(
@@ -105,7 +105,7 @@ def near_duplicates(
     text_col: str = "text",
     width: int = 5,
     percent: int = 80,
-    margin: float = 0.1,
+    margin: float = 0.06,
 ) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles are similar, directly or through others.
 
@@ -118,7 +118,7 @@ def near_duplicates(
     The others become candidates by sharing a band of minima. In each band's
     bucket all are compared with its hub, the document that shares most bands
     with others, so that a bucket of any size costs as many comparisons as it has
-    members. Then members that are still in different components are compared
+    members. Then members that aren't linked with the same hub are compared
     with each other, if their packed signatures estimate a similarity of at least
     ``percent / 100 - margin``. Full sets confirm every link.
 
@@ -157,36 +157,36 @@ def near_duplicates(
     known = members.join(marks, "id")
     hubs = known.groupBy("key").agg(F.max(F.struct("ties", -F.col("id"), "n", "low")).alias("hub"))
     likely = F.least("n", "hub.n") * 100 >= F.greatest("n", "hub.n") * percent
-    near = estimate(F.col("low"), F.col("hub.low")) >= percent / 100 - 1.5 * margin
+    near = estimate(F.col("low"), F.col("hub.low")) >= percent / 100 - 2 * margin
     with_hub = (
         known.join(hubs, "key")
         .withColumn("b", -F.col("hub.col2"))
         .where((F.col("id") != F.col("b")) & likely & near)
-        .select(F.col("id").alias("a"), "b")
+        .select(F.col("id").alias("a"), "b", F.col("hub.ties").alias("ties"))
         .distinct()
     )
     links = _confirm(with_hub, sets, percent)
 
-    found = components(links).withColumnRenamed("node", "id")
-    placed = settle(
-        members.join(marks, "id").join(found, "id", "left").select(
-            "key", "id", "n", "low", F.coalesce("component", "id").alias("component")
-        )
+    # A member's anchor is the best connected document that it is known to be linked with.
+    anchors = links.groupBy(F.col("a").alias("id")).agg(F.max(F.struct("ties", "b")).alias("anchor"))
+    placed = members.select("key", "id").join(marks.join(anchors, "id", "left"), "id").select(
+        "key", "id", "n", "low", F.greatest(F.struct("ties", F.col("id").alias("b")), "anchor")["b"].alias("anchor")
     )
-    split = placed.groupBy("key").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one != other")
+    placed = settle(placed)
+    split = placed.groupBy("key").agg(F.min("anchor").alias("one"), F.max("anchor").alias("other")).where("one != other")
     apart = placed.join(split.select("key"), "key")
     left, right = apart.alias("l"), apart.alias("r")
     rest = (
         left.join(right, F.col("l.key") == F.col("r.key"))
-        .where("l.component < r.component")
+        .where("l.anchor < r.anchor and l.anchor != r.id and r.anchor != l.id")
         .where(F.least("l.n", "r.n") * 100 >= F.greatest("l.n", "r.n") * percent)
         .where(estimate(F.col("l.low"), F.col("r.low")) >= percent / 100 - margin)
-        .select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
+        .select(F.col("l.id").alias("a"), F.col("r.id").alias("b"), F.lit(0).cast("long").alias("ties"))
         .distinct()
     )
-    more = _confirm(rest.join(with_hub, (rest.a == with_hub.a) & (rest.b == with_hub.b), "left_anti"), sets, percent)
+    more = _confirm(rest, sets, percent)
 
-    every = links.union(more).union(copies.select("id", "first"))
+    every = links.select("a", "b").union(more.select("a", "b")).union(copies.select("id", "first"))
     merged = components(every).select(F.col("node").alias("id"), "component")
     component = F.coalesce("component", "id")
     return all_sketches.select("id", "n").join(merged, "id", "left").select(
