@@ -18,8 +18,10 @@ from cairn.llm.main_text import main_texts
 from cairn.llm.mixing import mix
 from cairn.llm.near_dedup import near_duplicates
 from cairn.llm.packing import pack_documents
+from cairn.llm.pseudonyms import pseudonymise
 from cairn.llm.tables import read
 from cairn.llm.toxicity import fit, scorer
+from cairn.llm.vector_search import highest_products
 from cairn.llm.warc import archive_round_trip
 
 
@@ -82,3 +84,13 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share 85% of their three-word sequences, directly or through others."""
     return near_duplicates(read(spark, base_dir, "documents"), width=3, percent=85)
+
+
+def pseudonymous_documents(spark: SparkSession, base_dir: str, key: str = "change this key") -> DataFrame:
+    """Documents with personal numbers, dates and addresses replaced by pseudonyms under ``key``."""
+    return pseudonymise(read(spark, base_dir, "documents"), key).select("doc_id", "text", "n_replaced")
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 vectors of highest inner product for every twentieth vector."""
+    return highest_products(read(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
