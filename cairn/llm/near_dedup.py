@@ -142,7 +142,7 @@ def near_duplicates(
     shared = settle(banded.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"))
     members = settle(banded.join(shared.hint("merge"), "key").select("key", "id", "size"))
     marks = settle(
-        members.groupBy("id").agg(F.sum("size").alias("ties")).hint("merge").join(distinct.select("id", "n", "low"), "id")
+        members.groupBy("id").agg(F.sum("size").alias("ties")).hint("merge").join(distinct.select("id", "n", "low", "bands"), "id")
     )
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
@@ -154,7 +154,7 @@ def near_duplicates(
     needed = texts.join(marks.select("id").hint("merge"), "id", "left_semi")
     sets = settle(needed.mapInArrow(full_sets, "id long, shingles binary"), "near-sets")
 
-    known = members.join(marks, "id")
+    known = members.join(marks.drop("bands"), "id")
     hubs = known.groupBy("key").agg(F.max(F.struct("ties", -F.col("id"), "n", "low")).alias("hub"))
     likely = F.least("n", "hub.n") * 100 >= F.greatest("n", "hub.n") * percent
     near = estimate(F.col("low"), F.col("hub.low")) >= percent / 100 - 2 * margin
@@ -170,7 +170,7 @@ def near_duplicates(
     # A member's anchor is the best connected document that it is known to be linked with.
     anchors = links.groupBy(F.col("a").alias("id")).agg(F.max(F.struct("ties", "b")).alias("anchor"))
     placed = members.select("key", "id").join(marks.join(anchors, "id", "left"), "id").select(
-        "key", "id", "n", "low", F.greatest(F.struct("ties", F.col("id").alias("b")), "anchor")["b"].alias("anchor")
+        "key", "id", "n", "low", "bands", F.greatest(F.struct("ties", F.col("id").alias("b")), "anchor")["b"].alias("anchor")
     )
     placed = settle(placed)
     split = placed.groupBy("key").agg(F.min("anchor").alias("one"), F.max("anchor").alias("other")).where("one != other")
@@ -181,8 +181,8 @@ def near_duplicates(
         .where("l.anchor < r.anchor and l.anchor != r.id and r.anchor != l.id")
         .where(F.least("l.n", "r.n") * 100 >= F.greatest("l.n", "r.n") * percent)
         .where(estimate(F.col("l.low"), F.col("r.low")) >= percent / 100 - margin)
+        .where(F.array_intersect("l.bands", "r.bands")[0] == F.col("l.key"))  # in the first bucket that they share
         .select(F.col("l.id").alias("a"), F.col("r.id").alias("b"), F.lit(0).cast("long").alias("ties"))
-        .distinct()
     )
     more = _confirm(rest, sets, percent)
 
