@@ -139,7 +139,9 @@ def fit_weights(pages: DataFrame, html_col: str = "html", most: int = 2000) -> d
     return weights
 
 
-def extract(page: str | None, weights: dict[str, float], word: float = 1.0, tag: float = -0.5) -> str:
+def extract(
+    page: str | None, weights: dict[str, float], word: float = 1.0, tag: float = -0.5, aside: float = 0.05
+) -> str:
     """The main text of a page: blocks joined by line feeds, white space within a block made one space.
 
     Scans the page once for the contiguous run of words and tags with the highest
@@ -150,10 +152,10 @@ def extract(page: str | None, weights: dict[str, float], word: float = 1.0, tag:
     best, first, last = 0.0, 0, 0
     total, start = 0.0, 0
     for i, token in enumerate(seen):
-        if token.text is None:
+        if token.aside:  # left out below, so that a notice within an article only has to be bridged
+            total -= aside * (len(token.text.split()) if token.text else 1)
+        elif token.text is None:
             total += weights.get(token.kind, tag)
-        elif token.aside:
-            total -= abs(weights.get(token.kind, word)) * len(token.text.split())
         else:
             total += weights.get(token.kind, word) * len(token.text.split())
         if total > best:
