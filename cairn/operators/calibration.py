@@ -33,9 +33,10 @@ def _weight_expr(classes: Sequence[str], group: str | None, weights: dict) -> di
 
 
 def calibrated_columns(classes: Sequence[str], weight_cols: dict[str, Column]) -> dict[str, Column]:
+    """Weighted class columns divided by their sum. A row of zeros says nothing, so its classes share equally."""
     scaled = {c: F.col(c) * weight_cols[c] for c in classes}
     total = sum(list(scaled.values())[1:], list(scaled.values())[0])
-    return {c: scaled[c] / total for c in classes}
+    return {c: F.coalesce(F.try_divide(scaled[c], total), F.lit(1.0 / len(classes))) for c in classes}
 
 
 def match_priors(

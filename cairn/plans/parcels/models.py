@@ -33,7 +33,7 @@ from cairn.plans.parcels.features import (
     truth_flag,
 )
 from cairn.plans.parcels.submissions import MONTHS, blend, parcel_materialize
-from cairn.sources.files import submission_path, write_csv
+from cairn.sources.files import submit
 
 log = logging.getLogger(__name__)
 
@@ -113,7 +113,7 @@ def regressor_settings(depth: int = 5, seed: int = 42) -> Boosting:
     tree (which MLlib adds at full weight) fitted to single sales would
     carry that noise into every later round.
     """
-    return Boosting(rounds=60, depth=depth, rate=0.037, patience=50, seed=seed, min_rows_per_leaf=20)
+    return Boosting(rounds=80, depth=depth, rate=0.037, patience=50, seed=seed, min_rows_per_leaf=20)
 
 
 def training_median(train: DataFrame) -> float | None:
@@ -154,10 +154,7 @@ def parcel_single_model_submission(
     log.info("validation MAE %s at round %s; training-median MAE %s", mae, rounds, baseline)
     scored = model.transform(assemble(table, features))
     out = _submission(scored)
-    path = output or submission_path(spark, "parcel_single_model_submission")
-    if path:
-        write_csv(out, path, decimals=4)
-    return out
+    return submit(out, "parcel_single_model_submission", output, decimals=4)
 
 
 def parcel_regressor_cv(
@@ -244,7 +241,4 @@ def valuation_error_blend(
             for d in HORIZONS
         ],
     )
-    path = output or submission_path(spark, "valuation_error_blend")
-    if path:
-        write_csv(out, path, decimals=4)
-    return out
+    return submit(out, "valuation_error_blend", output, decimals=4)

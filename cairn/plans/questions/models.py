@@ -22,7 +22,7 @@ from cairn.operators.models import Boosting, binary_log_loss, fit_binary, positi
 from cairn.operators.splits import holdout_flag
 from cairn.plans.questions.text import class_weight, pair_features_of, pairs, vocabulary_of
 from cairn.sources import read_table
-from cairn.sources.files import submission_path, write_csv
+from cairn.sources.files import submit
 
 log = logging.getLogger(__name__)
 
@@ -90,7 +90,4 @@ def duplicate_pairs(
     to_score = data.where(F.col("is_duplicate").isNull())
     scored = positive_probability(model.transform(to_score), "p")
     out = scored.groupBy(F.col("id").alias("test_id")).agg(F.avg("p").alias("is_duplicate"))
-    path = output or submission_path(spark, "duplicate_pairs")
-    if path:
-        write_csv(out, path)
-    return out
+    return submit(out, "duplicate_pairs", output)

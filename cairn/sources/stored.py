@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cairn.session import stable_dir
+from cairn.session import stable_dir, work_dir
+from cairn.sources.tables import table_path
 
 
 def _fs(spark: SparkSession, path: str):
@@ -48,6 +49,28 @@ def stored_table(spark: SparkSession, path: str, build: Callable[[], DataFrame])
     return spark.read.parquet(found)
 
 
+def settled(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once, as a table in the shared work folder that goes when the process ends."""
+    spark = rows.sparkSession
+    path = work_dir(spark, purpose)
+    rows.write.parquet(path)
+    fs, folder = _fs(spark, path)
+    fs.deleteOnExit(folder)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def default_store(spark: SparkSession, name: str, source: str) -> str:
     """A store folder for ``name`` built from ``source``: under ``cairn.store.dir`` or the shared work folder."""
     return stable_dir(spark, "cairn.store.dir", "store", name, source)
+
+
+def input_state(spark: SparkSession, base_dir: str, names: Sequence[str]) -> str:
+    """Names, sizes and times of the tables' files: differs as soon as an input table does."""
+    state = []
+    for name in names:
+        fs, path = _fs(spark, table_path(base_dir, name))
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            state.append(f"{file.getPath().toString()}:{file.getLen()}:{file.getModificationTime()}")
+    return "|".join(sorted(state))

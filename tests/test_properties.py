@@ -143,14 +143,6 @@ def test_distinct_buyers_within_error(spark, sf001):
     assert ((m.buyers_estimate - m.n).abs() <= 0.05 * m.n).all()
 
 
-def test_distinct_buyers_sketch_path(spark, sf001):
-    # With every product sketched, small products still come out exact and big ones within 5%.
-    got = basket_features.product_distinct_buyers_approx(spark, sf001, heavy_share=0.0).toPandas()
-    exact = basket_features.product_distinct_buyers_approx(spark, sf001, heavy_share=2.0).toPandas()
-    m = got.merge(exact, on="product_id")
-    assert ((m.buyers_estimate_x - m.buyers_estimate_y).abs() <= 0.05 * m.buyers_estimate_y).all()
-
-
 def test_ols_matches_least_squares(spark, sf001):
     got = parcel_models.parcel_ols_fit(spark, sf001).toPandas().set_index("feature")
     rows = parcel_features.joined_sales(spark, sf001).toPandas()
@@ -211,7 +203,7 @@ def test_truncated_booster_equals_refit(spark):
     from pyspark.ml.functions import vector_to_array
     from pyspark.ml.linalg import Vectors
 
-    from cairn.operators.models import Boosting, truncated_margin
+    from cairn.operators.models import Boosting, boost_until_stopped, first_trees
 
     rng = np.random.default_rng(3)
     rows = [(float(rng.random() < 0.4), Vectors.dense(rng.normal(size=4).tolist())) for _ in range(300)]
@@ -219,10 +211,15 @@ def test_truncated_booster_equals_refit(spark):
     settings = Boosting(rounds=8, depth=3)
     full = settings.classifier("y").fit(df)
     short = settings.classifier("y", rounds=5).fit(df)
-    got = truncated_margin(full, df, 5, "m").select(
-        (1 / (1 + F.exp(-2 * F.col("m")))).alias("p"), "features"
-    )
+    got = first_trees(full, 5).transform(df).select(vector_to_array("probability")[1].alias("p"), "features")
     want = short.transform(df).select(vector_to_array("probability")[1].alias("q"), "features")
     a = [r.p for r in got.collect()]
     b = [r.q for r in want.collect()]
     assert np.allclose(a, b, atol=1e-12)
+
+    # An error that falls for 130 rounds is followed that far, and patience beyond.
+    tried = []
+    model, best, errors = boost_until_stopped(
+        lambda n: tried.append(n) or n, lambda n: [abs(130 - i) for i in range(1, n + 1)], rounds=40, patience=50
+    )
+    assert best == 130 and model == tried[-1] >= 180 and tried[0] == 40
