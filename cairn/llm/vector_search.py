@@ -11,6 +11,8 @@ from cairn.llm.tables import settle
 
 #: Segments per vector, coarse to fine.
 LEVELS = (4, 16)
+#: Queries that are compared at a time.
+QUERIES = 256
 
 
 def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -35,21 +37,34 @@ def top_products(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, i
     compared in full. A query's own row is left out.
     """
     real, wide = rows.astype(float), queries.astype(float)
-    slack = 1e-9 * (1 + np.linalg.norm(wide, axis=1) * np.linalg.norm(real, axis=1).max(initial=0))
-    levels = [(segment_statistics(wide, n), segment_statistics(real, n)) for n in LEVELS]
-    coarse = levels[0][0] @ levels[0][1].T
-    for q, vector in enumerate(queries):
-        other = ids != query_ids[q]
-        bound = np.where(other, coarse[q], -np.inf)
-        first = np.argpartition(-bound, min(k, len(bound)) - 1)[:k]
-        first = first[other[first]]
-        least = (rows[first] @ vector).min() if len(first) == k else -np.inf
-        left = np.flatnonzero(other & (bound >= least - slack[q]))
-        for mine, theirs in levels[1:]:
-            left = left[theirs[left] @ mine[q] >= least - slack[q]]
-        scores = rows[left] @ vector
-        order = np.lexsort((ids[left], -scores))[:k]
-        yield left[order], scores[order]
+    lengths = np.linalg.norm(wide, axis=1)
+    longest = np.linalg.norm(real, axis=1).max(initial=0)
+    exact = (real, wide) if lengths.max(initial=0) * longest < 2**52 else (rows, queries)
+    slack = 1e-9 * (1 + lengths * longest)
+    theirs = [segment_statistics(real, n) for n in LEVELS]
+    for at in range(0, len(queries), QUERIES):
+        part = slice(at, at + QUERIES)
+        mine = [segment_statistics(wide[part], n) for n in LEVELS]
+        other = ids[None, :] != query_ids[part, None]
+        bound = np.where(other, mine[0] @ theirs[0].T, -np.inf)
+        first = np.argpartition(-bound, min(k, len(ids)) - 1, axis=1)[:, :k]
+        known = np.einsum("qkd,qd->qk", real[first], wide[part])
+        known[~np.take_along_axis(other, first, axis=1)] = -np.inf
+        least = known.min(axis=1, keepdims=True) - slack[part, None] if len(ids) >= k else np.full((len(bound), 1), -np.inf)
+        live, columns = other & (bound >= least), np.arange(len(ids))
+        for finer, stored in zip(mine[1:], theirs[1:], strict=True):
+            kept = live.any(axis=0)
+            live, columns = live[:, kept], columns[kept]
+            live &= finer @ stored[columns].T >= least
+        kept = live.any(axis=0)
+        live, columns = live[:, kept], columns[kept]
+        scores = exact[1][part] @ exact[0][columns].T
+        for alive, row in zip(live, scores, strict=True):
+            left = np.flatnonzero(alive)
+            if len(left) > k:
+                left = left[row[left] >= np.partition(row[left], -k)[-k]]
+            order = np.lexsort((ids[columns[left]], -row[left]))[:k]
+            yield columns[left[order]], row[left[order]]
 
 
 def highest_products(
