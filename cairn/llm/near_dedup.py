@@ -19,23 +19,34 @@ ROWS, BANDS = 5, 25
 #: Minima in all; each keeps BITS low bits, packed into 64-bit integers.
 HASHES, BITS = 256, 2
 SLOTS = 64 // BITS
-_FACTORS = (np.random.default_rng(20240229).integers(0, 1 << 31, HASHES, dtype=np.uint64) * 2 + 1).astype(np.uint32)
+#: Documents that share a band get a finer signature: one low bit of so many minima. Its error is about 0.012.
+FINE_HASHES = 2048
+
+
+def _factors(seed: int, count: int) -> np.ndarray:
+    """Odd multipliers, one per hash function."""
+    return (np.random.default_rng(seed).integers(0, 1 << 31, count, dtype=np.uint64) * 2 + 1).astype(np.uint32)
+
+
+_FACTORS, _FINE_FACTORS = _factors(20240229, HASHES), _factors(20240301, FINE_HASHES)
 _SKETCH = "id long, n long, content binary, bands array<long>, low array<long>"
 
 
-def minima(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of each of ``HASHES`` hash functions over a set."""
+def minima(shingles: np.ndarray, factors: np.ndarray = _FACTORS) -> np.ndarray:
+    """The smallest value of each hash function, given by its factor, over a set."""
     high = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(HASHES, 0xFFFFFFFF, np.uint32)
-    for at in range(0, len(high), 2048):
-        np.minimum(least, (high[None, at : at + 2048] * _FACTORS[:, None]).min(axis=1), out=least)
+    least = np.full(len(factors), 0xFFFFFFFF, np.uint32)
+    step = (1 << 19) // len(factors)
+    for at in range(0, len(high), step):
+        np.minimum(least, (high[None, at : at + step] * factors[:, None]).min(axis=1), out=least)
     return least
 
 
-def pack_low_bits(least: np.ndarray) -> np.ndarray:
-    """The low bits of each row's minima, ``SLOTS`` to an integer."""
-    low = (least & np.uint32((1 << BITS) - 1)).astype(np.uint64).reshape(len(least), -1, SLOTS)
-    return (low << (np.arange(SLOTS, dtype=np.uint64) * np.uint64(BITS))).sum(axis=2, dtype=np.uint64).view(np.int64)
+def pack_low_bits(least: np.ndarray, bits: int = BITS) -> np.ndarray:
+    """The ``bits`` low bits of each row's minima, packed into 64-bit integers."""
+    slots = 64 // bits
+    low = (least & np.uint32((1 << bits) - 1)).astype(np.uint64).reshape(len(least), -1, slots)
+    return (low << (np.arange(slots, dtype=np.uint64) * np.uint64(bits))).sum(axis=2, dtype=np.uint64).view(np.int64)
 
 
 def band_keys(least: np.ndarray) -> np.ndarray:
@@ -61,6 +72,15 @@ def estimate(left: Column, right: Column) -> Column:
     return ((1 - differ / HASHES) - chance) / (1 - chance)
 
 
+def fine_estimate(left: Column, right: Column) -> Column:
+    """The same from two finer signatures, whose slots are single bits: chance makes half of them equal.
+
+    An array aggregate, since one expression per integer would be too long for the JVM to compile.
+    """
+    differing = F.zip_with(left, right, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return 1 - 2 * F.aggregate(differing, F.lit(0), lambda total, n: total + n) / FINE_HASHES
+
+
 def sketches(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
     """Set size, digest of the set, band keys and packed signature of each document."""
 
@@ -105,7 +125,7 @@ def near_duplicates(
     text_col: str = "text",
     width: int = 5,
     percent: int = 80,
-    margin: float = 0.06,
+    margin: float = 0.04,
 ) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles are similar, directly or through others.
 
@@ -119,7 +139,7 @@ def near_duplicates(
     bucket all are compared with its hub, the document that shares most bands
     with others, so that a bucket of any size costs as many comparisons as it has
     members. Then members that aren't linked with the same hub are compared
-    with each other, if their packed signatures estimate a similarity of at least
+    with each other, if their finer signatures estimate a similarity of at least
     ``percent / 100 - margin``. Full sets confirm every link.
 
     Texts with fewer words than ``width`` have one shingle, all their words.
@@ -148,16 +168,19 @@ def near_duplicates(
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            sets = [shingle_set(text, width).tobytes() for text in text_bytes(rows.column(1))]
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
+            sets = [shingle_set(text, width) for text in text_bytes(rows.column(1))]
+            least = np.stack([minima(s, _FINE_FACTORS) for s in sets]) if sets else np.empty((0, FINE_HASHES), np.uint32)
+            fine = pa.array(list(pack_low_bits(least, bits=1)), pa.list_(pa.int64()))
+            packed = pa.array([s.tobytes() for s in sets], pa.binary())
+            yield pa.RecordBatch.from_arrays([rows.column(0), packed, fine], ["id", "shingles", "fine"])
 
     needed = texts.join(marks.select("id").hint("merge"), "id", "left_semi")
-    sets = settle(needed.mapInArrow(full_sets, "id long, shingles binary"), "near-sets")
+    sets = settle(needed.mapInArrow(full_sets, "id long, shingles binary, fine array<long>"), "near-sets")
 
     known = members.join(marks.drop("bands"), "id")
     hubs = known.groupBy("key").agg(F.max(F.struct("ties", -F.col("id"), "n", "low")).alias("hub"))
     likely = F.least("n", "hub.n") * 100 >= F.greatest("n", "hub.n") * percent
-    near = estimate(F.col("low"), F.col("hub.low")) >= percent / 100 - 2 * margin
+    near = estimate(F.col("low"), F.col("hub.low")) >= percent / 100 - 3 * margin
     with_hub = (
         known.join(hubs, "key")
         .withColumn("b", -F.col("hub.col2"))
@@ -174,14 +197,15 @@ def near_duplicates(
     )
     placed = settle(placed)
     split = placed.groupBy("key").agg(F.min("anchor").alias("one"), F.max("anchor").alias("other")).where("one != other")
-    apart = placed.join(split.select("key"), "key")
+    apart = placed.join(split.select("key"), "key").join(sets.select("id", "fine"), "id")
     left, right = apart.alias("l"), apart.alias("r")
     rest = (
         left.join(right, F.col("l.key") == F.col("r.key"))
         .where("l.anchor < r.anchor and l.anchor != r.id and r.anchor != l.id")
         .where(F.least("l.n", "r.n") * 100 >= F.greatest("l.n", "r.n") * percent)
-        .where(estimate(F.col("l.low"), F.col("r.low")) >= percent / 100 - margin)
+        .where(estimate(F.col("l.low"), F.col("r.low")) >= percent / 100 - 2 * margin)
         .where(F.array_intersect("l.bands", "r.bands")[0] == F.col("l.key"))  # in the first bucket that they share
+        .where(fine_estimate(F.col("l.fine"), F.col("r.fine")) >= percent / 100 - margin)
         .select(F.col("l.id").alias("a"), F.col("r.id").alias("b"), F.lit(0).cast("long").alias("ties"))
     )
     more = _confirm(rest, sets, percent)
