@@ -1,4 +1,4 @@
-"""Near duplicates by b-bit MinHash: candidates from bands, estimates from packed low bits, links from full sets."""
+"""Near duplicates by MinHash: candidates from bands, bounds on what differs from bitmaps, links from full sets."""
 
 from __future__ import annotations
 
@@ -16,11 +16,9 @@ from cairn.llm.tables import salt, settle
 
 #: Minima per band, and bands. Two sets of similarity 0.85 share no band once in a million times, of 0.8 once in 20,000.
 ROWS, BANDS = 5, 25
-#: Minima in all; each keeps BITS low bits, packed into 64-bit integers.
-HASHES, BITS = 256, 2
-SLOTS = 64 // BITS
-#: Documents that share a band get a finer signature: one low bit of so many minima. Its error is about 0.012.
-FINE_HASHES = 2048
+HASHES = ROWS * BANDS
+#: Bits of the bitmap that each document gets, and of the finer one of documents that share a band.
+COARSE, FINE = 512, 2048
 
 
 def _factors(seed: int, count: int) -> np.ndarray:
@@ -28,61 +26,63 @@ def _factors(seed: int, count: int) -> np.ndarray:
     return (np.random.default_rng(seed).integers(0, 1 << 31, count, dtype=np.uint64) * 2 + 1).astype(np.uint32)
 
 
-_FACTORS, _FINE_FACTORS = _factors(20240229, HASHES), _factors(20240301, FINE_HASHES)
-_SKETCH = "id long, n long, content binary, bands array<long>, low array<long>"
+_FACTORS = _factors(20240229, HASHES)
+_SKETCH = "id long, n long, content binary, bands array<long>, coarse array<long>"
 
 
-def minima(shingles: np.ndarray, factors: np.ndarray = _FACTORS) -> np.ndarray:
-    """The smallest value of each hash function, given by its factor, over a set."""
+def minima(shingles: np.ndarray) -> np.ndarray:
+    """The smallest value of each hash function over a set."""
     high = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(len(factors), 0xFFFFFFFF, np.uint32)
-    step = (1 << 19) // len(factors)
+    least = np.full(HASHES, 0xFFFFFFFF, np.uint32)
+    step = (1 << 19) // HASHES
     for at in range(0, len(high), step):
-        np.minimum(least, (high[None, at : at + step] * factors[:, None]).min(axis=1), out=least)
+        np.minimum(least, (high[None, at : at + step] * _FACTORS[:, None]).min(axis=1), out=least)
     return least
 
 
-def pack_low_bits(least: np.ndarray, bits: int = BITS) -> np.ndarray:
-    """The ``bits`` low bits of each row's minima, packed into 64-bit integers."""
-    slots = 64 // bits
-    low = (least & np.uint32((1 << bits) - 1)).astype(np.uint64).reshape(len(least), -1, slots)
-    return (low << (np.arange(slots, dtype=np.uint64) * np.uint64(bits))).sum(axis=2, dtype=np.uint64).view(np.int64)
+def bitmap(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """Whether an odd number of a set's shingles falls on each of ``bits`` places, packed into 64-bit integers.
+
+    Shingles that two sets share fall on the same places, so that their bitmaps
+    differ in at most as many bits as there are shingles in only one of the sets.
+    """
+    counts = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").view(np.int64)
 
 
 def band_keys(least: np.ndarray) -> np.ndarray:
     """A key per row and band; equal keys mean equal minima in the band."""
-    grouped = least[:, : ROWS * BANDS].reshape(len(least), BANDS, ROWS).astype(np.uint64)
+    grouped = least.reshape(len(least), BANDS, ROWS).astype(np.uint64)
     keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(least), 1))
     for i in range(ROWS):
         keys = mix(keys * np.uint64(0x100000001B3) + grouped[:, :, i])
     return keys.view(np.int64)
 
 
-def estimate(left: Column, right: Column) -> Column:
-    """Similarity from two packed signatures: the share of equal slots, less what chance makes equal."""
-    first_bits = F.lit(sum(1 << (BITS * i) for i in range(SLOTS)))
-    differ = F.lit(0)
-    for word in range(HASHES // SLOTS):
-        both = left[word].bitwiseXOR(right[word])
-        folded = both
-        for bit in range(1, BITS):
-            folded = folded.bitwiseOR(F.shiftrightunsigned(both, bit))
-        differ = differ + F.bit_count(folded.bitwiseAND(first_bits))
-    chance = 1 / (1 << BITS)
-    return ((1 - differ / HASHES) - chance) / (1 - chance)
+def coarse_difference(left: Column, right: Column) -> Column:
+    """The number of bits in which two coarse bitmaps differ."""
+    return sum((F.bit_count(left[i].bitwiseXOR(right[i])) for i in range(COARSE // 64)), F.lit(0))
 
 
-def fine_estimate(left: Column, right: Column) -> Column:
-    """The same from two finer signatures, whose slots are single bits: chance makes half of them equal.
+def fine_difference(left: Column, right: Column) -> Column:
+    """The same for fine bitmaps.
 
     An array aggregate, since one expression per integer would be too long for the JVM to compile.
     """
     differing = F.zip_with(left, right, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    return 1 - 2 * F.aggregate(differing, F.lit(0), lambda total, n: total + n) / FINE_HASHES
+    return F.aggregate(differing, F.lit(0), lambda total, n: total + n)
+
+
+def within_reach(difference: Column, sizes: Column, percent: int) -> Column:
+    """Whether sets of ``sizes`` shingles together can be similar enough if at least ``difference`` aren't shared.
+
+    True for every pair with ``100 * intersection >= percent * union``.
+    """
+    return (100 + percent) * difference <= (100 - percent) * sizes
 
 
 def sketches(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
-    """Set size, digest of the set, band keys and packed signature of each document."""
+    """Set size, digest of the set, band keys and coarse bitmap of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -94,9 +94,9 @@ def sketches(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFra
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
                     pa.array(list(band_keys(least)), pa.list_(pa.int64())),
-                    pa.array(list(pack_low_bits(least)), pa.list_(pa.int64())),
+                    pa.array([bitmap(s, COARSE) for s in sets], pa.list_(pa.int64())),
                 ],
-                ["id", "n", "content", "bands", "low"],
+                ["id", "n", "content", "bands", "coarse"],
             )
 
     return docs.select(id_col, text_col).mapInArrow(run, _SKETCH)
@@ -125,7 +125,6 @@ def near_duplicates(
     text_col: str = "text",
     width: int = 5,
     percent: int = 80,
-    margin: float = 0.04,
 ) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles are similar, directly or through others.
 
@@ -139,8 +138,9 @@ def near_duplicates(
     bucket all are compared with its hub, the document that shares most bands
     with others, so that a bucket of any size costs as many comparisons as it has
     members. Then members that aren't linked with the same hub are compared
-    with each other, if their finer signatures estimate a similarity of at least
-    ``percent / 100 - margin``. Full sets confirm every link.
+    with each other. Bitmaps rule out only pairs that cannot be similar enough, and
+    full sets confirm every link. Thus a link is missed only if it shares no band,
+    or depends on two different shingles with equal hashes.
 
     Texts with fewer words than ``width`` have one shingle, all their words.
     Null texts, and texts without words, have none and are linked with nothing; so
@@ -162,15 +162,14 @@ def near_duplicates(
     shared = settle(banded.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"))
     members = settle(banded.join(shared.hint("merge"), "key").select("key", "id", "size"))
     marks = settle(
-        members.groupBy("id").agg(F.sum("size").alias("ties")).hint("merge").join(distinct.select("id", "n", "low", "bands"), "id")
+        members.groupBy("id").agg(F.sum("size").alias("ties")).hint("merge").join(distinct.select("id", "n", "coarse", "bands"), "id")
     )
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             sets = [shingle_set(text, width) for text in text_bytes(rows.column(1))]
-            least = np.stack([minima(s, _FINE_FACTORS) for s in sets]) if sets else np.empty((0, FINE_HASHES), np.uint32)
-            fine = pa.array(list(pack_low_bits(least, bits=1)), pa.list_(pa.int64()))
+            fine = pa.array([bitmap(s, FINE) for s in sets], pa.list_(pa.int64()))
             packed = pa.array([s.tobytes() for s in sets], pa.binary())
             yield pa.RecordBatch.from_arrays([rows.column(0), packed, fine], ["id", "shingles", "fine"])
 
@@ -178,9 +177,9 @@ def near_duplicates(
     sets = settle(needed.mapInArrow(full_sets, "id long, shingles binary, fine array<long>"), "near-sets")
 
     known = members.join(marks.drop("bands"), "id")
-    hubs = known.groupBy("key").agg(F.max(F.struct("ties", -F.col("id"), "n", "low")).alias("hub"))
+    hubs = known.groupBy("key").agg(F.max(F.struct("ties", -F.col("id"), "n", "coarse")).alias("hub"))
     likely = F.least("n", "hub.n") * 100 >= F.greatest("n", "hub.n") * percent
-    near = estimate(F.col("low"), F.col("hub.low")) >= percent / 100 - 3 * margin
+    near = within_reach(coarse_difference(F.col("coarse"), F.col("hub.coarse")), F.col("n") + F.col("hub.n"), percent)
     with_hub = (
         known.join(hubs, "key")
         .withColumn("b", -F.col("hub.col2"))
@@ -193,19 +192,20 @@ def near_duplicates(
     # A member's anchor is the best connected document that it is known to be linked with.
     anchors = links.groupBy(F.col("a").alias("id")).agg(F.max(F.struct("ties", "b")).alias("anchor"))
     placed = members.select("key", "id").join(marks.join(anchors, "id", "left"), "id").select(
-        "key", "id", "n", "low", "bands", F.greatest(F.struct("ties", F.col("id").alias("b")), "anchor")["b"].alias("anchor")
+        "key", "id", "n", "coarse", "bands", F.greatest(F.struct("ties", F.col("id").alias("b")), "anchor")["b"].alias("anchor")
     )
     placed = settle(placed)
     split = placed.groupBy("key").agg(F.min("anchor").alias("one"), F.max("anchor").alias("other")).where("one != other")
     apart = placed.join(split.select("key"), "key").join(sets.select("id", "fine"), "id")
     left, right = apart.alias("l"), apart.alias("r")
+    sizes = F.col("l.n") + F.col("r.n")
     rest = (
         left.join(right, F.col("l.key") == F.col("r.key"))
         .where("l.anchor < r.anchor and l.anchor != r.id and r.anchor != l.id")
         .where(F.least("l.n", "r.n") * 100 >= F.greatest("l.n", "r.n") * percent)
-        .where(estimate(F.col("l.low"), F.col("r.low")) >= percent / 100 - 2 * margin)
+        .where(within_reach(coarse_difference(F.col("l.coarse"), F.col("r.coarse")), sizes, percent))
         .where(F.array_intersect("l.bands", "r.bands")[0] == F.col("l.key"))  # in the first bucket that they share
-        .where(fine_estimate(F.col("l.fine"), F.col("r.fine")) >= percent / 100 - margin)
+        .where(within_reach(fine_difference(F.col("l.fine"), F.col("r.fine")), sizes, percent))
         .select(F.col("l.id").alias("a"), F.col("r.id").alias("b"), F.lit(0).cast("long").alias("ties"))
     )
     more = _confirm(rest, sets, percent)

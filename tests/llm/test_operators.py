@@ -105,6 +105,18 @@ def test_near_duplicates_match_all_pairs(spark, odd_docs, empty_docs):
     assert near_dedup.near_duplicates(empty_docs).count() == 0
 
 
+def test_short_texts_at_the_limit_are_all_linked(spark):
+    # Windows that move over a text by one word. Neighbours are just similar enough, and those at the ends have no common hub.
+    for width, percent, n in ((3, 85, 13), (5, 80, 9)):
+        rows = []
+        for chain in range(300):
+            text = [f"c{chain}w{i}" for i in range(n + width + 5)]
+            rows += [(10 * chain + i, " ".join(text[i : i + n + width - 1])) for i in range(6)]
+        made = spark.createDataFrame(rows, "doc_id long, text string")
+        got = near_dedup.near_duplicates(made, width=width, percent=percent).collect()
+        assert [r for r in got if r.component_id != r.doc_id // 10 * 10] == []
+
+
 def test_mix_meets_targets_and_repeats(spark, odd_docs, empty_docs):
     rows = [(i, "w " * (1 + i % 17), f"s{i % 5}" if i % 7 else "big") for i in range(4000)]
     made = docs(spark, rows)
