@@ -14,8 +14,9 @@ KINDS = {
     "date": r"(?<!\d)(?:1[89]|2[01])\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?!\d)",
     "secret": r"(?<![0-9A-Za-z])(?=[a-fA-F]*\d)[0-9a-fA-F]{32,}(?![0-9A-Za-z])",
     "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)",
-    "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
 }
+#: A run of digits that may hold card numbers, up to a value of another kind. No group of a card number has 20 digits.
+KINDS["card"] = rf"(?<!\d)(?!\d{{20}})\d(?:(?:[ -](?!\d{{20}}|{'|'.join(KINDS.values())}))?\d){{12,}}+"
 ANY = "|".join(KINDS.values())
 #: Days of the Gregorian calendar's 400-year cycle, 1800 to 2199, as a product of two factors.
 DAY_FACTORS = (189, 773)
@@ -67,6 +68,37 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.transform(places, worth), F.lit(0), lambda total, x: total + x)
 
 
+def cut_cards(value: Column) -> Column:
+    """A matched value in parts, so that each card number in a longer run of digits is a part of its own.
+
+    Expiry dates, security codes and other numbers may stand before or after it.
+    From each group of digits on, the longest valid number is taken. One that isn't
+    the whole run must have groups of three digits or more, since lists of small
+    numbers would often pass the check by chance.
+    """
+    tokens = F.regexp_extract_all(value, F.lit(r"(\d+|[ -])"), 1)
+    text = lambda first, last: F.array_join(F.slice(tokens, first, last - first + 1), "")
+    valid = lambda run: (
+        run.rlike(r"^\d(?:[ -]?\d){12,18}$")
+        & ((run == value) | run.rlike(r"^\d{3,}(?:[ -]\d{3,})*$"))
+        & (luhn_sum(F.regexp_replace(run, r"\D", "")) % 10 == 0)
+    )
+
+    def step(state: Column, i: Column) -> Column:
+        lasts = F.sequence(F.least(i + 36, F.size(tokens)), i, F.lit(-1))
+        last = F.get(F.filter(lasts, lambda j: valid(text(i, j))), F.lit(0))
+        found = F.struct(
+            F.concat(state["parts"], F.array(text(state["rest"], i - 1), text(i, last))).alias("parts"),
+            (last + 1).alias("rest"),
+        )
+        return F.when((i >= state["rest"]) & (i % 2 == 1) & last.isNotNull(), found).otherwise(state)
+
+    start = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(1).alias("rest"))
+    finish = lambda state: F.concat(state["parts"], F.array(text(state["rest"], F.size(tokens))))
+    cut = F.aggregate(F.sequence(F.lit(1), F.size(tokens)), start, step, finish)
+    return F.when(value.rlike(r"^\d+(?:[ -]\d+)+$") & ~value.rlike(f"^(?:{KINDS['date']})$"), cut).otherwise(F.array(value))
+
+
 def refill(layout: Column, digits: Column) -> Column:
     """``layout`` with its digits replaced by ``digits`` in order, and all else in place."""
     return F.array_join(
@@ -110,7 +142,7 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", replaced_col: str = "n_replaced") -> DataFrame:
     """``docs`` with personal values in ``text_col`` replaced, and their number in ``replaced_col``.
 
-    Card numbers (13 to 19 digits whose check digit is right), telephone numbers with a country code, IPv4
+    Card numbers (13 to 19 digits whose check digit is right, also next to other numbers), telephone numbers with a country code, IPv4
     addresses and ISO dates are permuted within their format by a Feistel network
     under ``key``: separators stay, valid card numbers stay valid, dates stay dates.
     E-mail addresses and long hexadecimal secrets, which have no such format, get
@@ -122,11 +154,12 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", replaced_col
     text = F.col(text_col)
     found = F.regexp_extract_all(text, F.lit(f"({ANY})"), 1)
     between = F.split(text, ANY)
-    renamed = F.transform(found, lambda value: pseudonym(value, key))
+    parts = F.transform(found, cut_cards)
+    renamed = F.transform(parts, lambda own: F.transform(own, lambda value: pseudonym(value, key)))
     joined = F.array_join(
-        F.zip_with(between, renamed, lambda gap, value: F.concat(F.coalesce(gap, F.lit("")), F.coalesce(value, F.lit("")))), ""
+        F.zip_with(between, renamed, lambda gap, own: F.concat(F.coalesce(gap, F.lit("")), F.coalesce(F.array_join(own, ""), F.lit("")))), ""
     )
-    replaced = F.size(F.filter(F.zip_with(found, renamed, lambda old, new: old != new), lambda differs: differs))
+    replaced = F.size(F.filter(F.zip_with(F.flatten(parts), F.flatten(renamed), lambda old, new: old != new), lambda differs: differs))
     some = text.rlike(ANY)
     return docs.withColumns(
         {text_col: F.when(some, joined).otherwise(text), replaced_col: F.when(some, replaced).otherwise(0)}

@@ -227,6 +227,19 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert numbers.distinct().count() == 1000
 
 
+def test_card_numbers_are_found_next_to_other_numbers(spark):
+    # Made-up texts around a card number that is published for tests.
+    card = "4111 1111 1111 1111"
+    around = ["{} 12/27", "{} 123", "12 34 {} 12 27", "{} 2027-12-01", "{} 10.0.0.1", "{} {}", "{} 99 " + "7" * 25 + "x"]
+    made = docs(spark, [(i, text.replace("{}", card), "s") for i, text in enumerate(["{}", *around, "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15"])])
+    got = [r for r in sorted(pseudonyms.pseudonymise(made, "key").collect())]
+    new = got[0].text
+    assert new != card and [r.n_replaced for r in got] == [1, 1, 1, 1, 2, 2, 2, 1, 0]
+    for i in (1, 2, 3, 6, 7):
+        assert got[i].text == around[i - 1].replace("{}", new)
+    assert got[4].text.startswith(new + " ") and got[5].text.startswith(new + " ")
+
+
 def test_main_text_leaves_out_what_surrounds_the_article(spark):
     # Made-up pages; one is cut off, one has no article mark.
     def page(i, mark="article"):
