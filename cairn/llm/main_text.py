@@ -39,6 +39,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that a new block closes if they are still open.
 CLOSED_BY_BLOCK = frozenset(("p",))
 MAIN = frozenset(("article", "main"))
+#: Elements whose names never make them an aside; those of a page's body tell of its layout.
+WRAPPERS = MAIN | {"html", "body"}
 
 
 class Token(NamedTuple):
@@ -48,23 +50,53 @@ class Token(NamedTuple):
     text: str | None
     aside: bool
     main: bool
+    named: tuple[int, ...] = ()
 
 
-def tokens(page: str) -> Iterator[Token]:
-    """Read a page from start to end as texts and tags.
+def around_article(seen: list[Token]) -> set[int]:
+    """Which of the elements that are named like asides hold the article, and so aren't any.
+
+    These are the elements around the top heading and, in pages that mark their article, around
+    its text: of the marked texts in the fewest such elements, the longest counts,
+    since comments and teasers may be marked as articles too.
+    """
+    shown = [t for t in seen if not t.aside]
+    marked = [t for t in shown if t.main]
+    holders = {i for t in marked or shown if t.kind == "<h1>" for i in t.named}
+    words: Counter = Counter()
+    for t in marked:
+        if t.text:
+            words[t.named] += len(t.text.split())
+    if words := +words:
+        holders.update(min(words, key=lambda named: (len(named), -words[named])))
+    return holders
+
+
+def tokens(page: str) -> list[Token]:
+    """A page's texts and tags in order, each with whether it is in an aside.
+
+    An element is an aside by its tag or by its names, unless the latter holds the article.
+    """
+    seen = list(read_tokens(page))
+    holders = around_article(seen) if any(t.named for t in seen) else set()
+    return [t._replace(aside=True) if t.named and not holders.issuperset(t.named) else t for t in seen]
+
+
+def read_tokens(page: str) -> Iterator[Token]:
+    """Read a page from start to end as texts and tags, with the open elements that are named like asides.
 
     A text's kind is the nearest open block with its class names, so that a weight
     can tell a paragraph from a menu entry. Unclosed elements, comments and tags
     end with the page.
     """
-    at, open_ = 0, []  # name, kind, aside, hidden, main
-    root = ("", "text", False, False, False)
+    at, open_ = 0, []  # name, kind, aside, hidden, main, named
+    root = ("", "text", False, False, False, ())
     while at < len(page):
         found = MARK.search(page, at)
         top = open_[-1] if open_ else root
         end = found.start() if found else len(page)
         if end > at and not top[3]:
-            yield Token(top[1], page[at:end], top[2], top[4])
+            yield Token(top[1], page[at:end], top[2], top[4], top[5])
         if not found:
             return
         at = found.end()
@@ -78,7 +110,7 @@ def tokens(page: str) -> Iterator[Token]:
         elif name in RAW:
             close = re.compile(rf"</{name}[\s/>]", re.I).search(page, at)
             at = close.start() if close else len(page)
-            open_.append((name, name, top[2], True, top[4]))
+            open_.append((name, name, top[2], True, top[4], top[5]))
             continue
         elif name not in VOID and not found[3].endswith("/"):
             if name in BLOCKS and top[0] in CLOSED_BY_BLOCK:
@@ -86,12 +118,13 @@ def tokens(page: str) -> Iterator[Token]:
                 top = open_[-1] if open_ else root
             named = " ".join("".join(m) for m in NAMES.findall(found[3])).lower()
             words = set(re.split(r"[^a-z]+", named)) - {""}
-            aside = top[2] or name in ASIDE or bool(words & ASIDE_NAMES)
+            aside = top[2] or name in ASIDE
+            named = (*top[5], at) if words & ASIDE_NAMES and name not in WRAPPERS else top[5]
             kind = ".".join([name, *sorted(words)[:4]]) if name in BLOCKS or words else f"{top[1].partition(' ')[0]} {name}"
-            open_.append((name, kind, aside, top[3] or name in HIDDEN, top[4] or name in MAIN))
+            open_.append((name, kind, aside, top[3] or name in HIDDEN, top[4] or name in MAIN, named))
         top = open_[-1] if open_ else root
         if not top[3]:
-            yield Token(f"<{found[1]}{name}>", None, top[2], top[4])
+            yield Token(f"<{found[1]}{name}>", None, top[2], top[4], top[5])
 
 
 def count_kinds(page: str) -> Counter:
@@ -148,7 +181,7 @@ def extract(
     sum of weights, and leaves out menus, forms, notices and the like within it.
     Kinds without a weight count as ``word`` or ``tag``. Empty if no run scores above zero.
     """
-    seen = list(tokens(page or ""))
+    seen = tokens(page or "")
     best, first, last = 0.0, 0, 0
     total, start = 0.0, 0
     for i, token in enumerate(seen):

@@ -256,6 +256,21 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert got[31] == got[32] == ""
 
 
+def test_names_of_elements_around_the_article_do_not_hide_it():
+    # Made-up pages, whose wrappers are named after what else they hold.
+    story = "<h1>A title of some words</h1><p>First line of the story.</p><p>Second line of it.</p>"
+    extra = "<div class='comments'><article class='comment'><p>A longer remark than the whole of the story is, by some words.</p></article></div>"
+    pages = [
+        f'<body class="post right-sidebar"><article>{story}</article>{extra}</body>',
+        f'<body><div id="content" class="has-menu"><article>{story}</article>{extra}</div></body>',
+        f'<body><div class="with-sidebar"><main class="no-menu">{story}</main><div class="sidebar"><p>Other</p></div></div></body>',
+        f'<body class="menu-open"><div class="has-menu"><div>{story}</div><div class="ad"><p>Buy</p></div></div></body>',
+        f'<body><div class="ad">Buy</div><article>{story}<div class="share">Share</div></article></body>',
+    ]
+    for page in pages:
+        assert main_text.extract(page, {}) == "A title of some words\nFirst line of the story.\nSecond line of it."
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(1, "http://a/x y", "same"), (2, None, "same"), (3, "u", None), (4, "u", ""), (5, "u", "é" * 2_000_000), (6, "u", "x\r\n\r\ny")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
