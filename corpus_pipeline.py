@@ -38,10 +38,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Repeat or leave out documents, so that each source has its share of the mix. Documents without words go."""
-    quality = sampling_quality(read(spark, base_dir, "labels"))
-    taken = mix(docs, quality=quality).groupBy("doc_id").agg(F.max("repeats").alias("_repeats"))
+    quality = sampling_quality(read(spark, base_dir, "labels")).withColumnRenamed("doc_id", "_row")
+    # Texts tell apart the documents without an identifier.
+    rows = docs.withColumn("_row", F.coalesce("doc_id", F.xxhash64("text")))
+    taken = mix(rows, id_col="_row", quality=quality).groupBy("_row").agg(F.max("repeats").alias("_repeats"))
     taken = taken.where("_repeats > 0").hint("merge")
-    repeated = docs.join(taken, "doc_id").withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("_repeats"))))
+    repeated = rows.join(taken, "_row").withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("_repeats"))))
     return repeated.select(docs.columns)
 
 

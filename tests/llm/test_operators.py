@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cairn.llm import exact_dedup, main_text, mixing, near_dedup, packing, pseudonyms, toxicity, transcripts, vector_search, warc
 
 DOCS = "doc_id long, text string, source string, head string, part int"
@@ -138,6 +139,14 @@ def test_mix_meets_targets_and_repeats(spark, odd_docs, empty_docs):
     assert mixing.mix(empty_docs).count() == 0
 
 
+def test_mixing_keeps_documents_without_identifier(spark, tmp_path):
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    made = docs(spark, [(1, "one two", "s"), (None, "three four", "s"), (None, "five", "s"), (2, "six", "s")])
+    mixed = corpus_pipeline.mix_sources(spark, made, str(tmp_path))
+    assert mixed.columns == made.columns
+    assert sorted(r.text for r in mixed.collect()) == ["five", "one two", "six", "three four"]
+
+
 def test_packed_tokens_are_those_of_the_tokenizer(odd_docs, empty_docs):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
