@@ -155,9 +155,9 @@ def near_duplicates(
     firsts = rows.groupBy("content", "part").agg(F.min("id").alias("low")).select(
         "content", "part", F.min("low").over(same).alias("first")
     )
-    copies = settle(rows.join(firsts, ["content", "part"]).where("id != first").select("id", "first"))
+    copies = settle(rows.join(firsts, ["content", "part"]).where("id != first").select("id", "content", "first"))
 
-    distinct = filled.join(copies.select("id").hint("merge"), "id", "left_anti")
+    distinct = filled.join(copies.select("id", "content").hint("merge"), ["id", "content"], "left_anti")
     banded = distinct.select("id", F.explode("bands").alias("key"))
     shared = settle(banded.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"))
     members = settle(banded.join(shared.hint("merge"), "key").select("key", "id", "size"))

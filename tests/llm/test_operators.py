@@ -118,6 +118,13 @@ def test_short_texts_at_the_limit_are_all_linked(spark):
         assert [r for r in got if r.component_id != r.doc_id // 10 * 10] == []
 
 
+def test_texts_of_a_repeated_identifier_are_all_compared(spark):
+    copied, other = words(80, 60), words(81, 60)
+    rows = [(1, copied), (5, copied), (5, other), (8, [*other, "more"])]
+    made = spark.createDataFrame([(i, " ".join(text)) for i, text in rows], "doc_id long, text string")
+    assert {r.component_id for r in near_dedup.near_duplicates(made).collect()} == {1}
+
+
 def test_mix_meets_targets_and_repeats(spark, odd_docs, empty_docs):
     rows = [(i, "w " * (1 + i % 17), f"s{i % 5}" if i % 7 else "big") for i in range(4000)]
     made = docs(spark, rows)
