@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairn.operators.ranking import row_numbers
+from cairn.operators.ranking import running_counts
 
 
 def group_quantile(
@@ -15,42 +17,30 @@ def group_quantile(
 ) -> DataFrame:
     """Interpolated quantile ``q`` of ``column`` per group of ``keys``.
 
-    ``percentile``/``median`` buffer a whole group in one task. Here the rows
-    are ranked once over ``(keys, column)`` with a range-partitioned sort, so
-    a group that holds a third of the table is spread over many tasks; each
-    group then needs only the two rows at its quantile's position, fetched by
-    an equi-join on the (unique) global position. Returns one row per group
-    with a non-null value: ``keys`` and ``out``.
+    ``percentile``/``median`` buffer a whole group in one task. Here equal
+    values of a group are counted first, and the counts are summed up in the
+    order of ``(keys, column)`` over many tasks, so neither a group that holds
+    a third of the table nor a value that fills a group overloads one. Each
+    group's quantile lies in at most two of its values. Returns one row per
+    group with a non-null value: ``keys`` and ``out``.
     """
     keys = list(keys)
     values = df.select(*keys, F.col(column).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v")
     )
-    ranked = row_numbers(values, [*keys, "_v"], out="_pos")
-    groups = ranked.groupBy(*keys).agg(
-        F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n")
-    )
-    h = (F.col("_n") - 1) * F.lit(q)
-    lo = F.floor(h).cast("long")
-    wanted = groups.select(
-        *keys,
-        (F.col("_start") + lo).alias("_lo"),
-        (F.col("_start") + F.least(lo + 1, F.col("_n") - 1)).alias("_hi"),
-        (h - lo).alias("_frac"),
-    )
-    picks = wanted.select(
-        *keys, "_frac", F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("_lo").alias("pos")),
-                                          F.struct(F.lit(1).alias("side"), F.col("_hi").alias("pos")))).alias("_p")
-    ).select(*keys, "_frac", F.col("_p.side").alias("_side"), F.col("_p.pos").alias("_pos"))
-    found = picks.join(ranked.select("_pos", "_v"), "_pos")
-    agg = found.groupBy(*keys).agg(
-        F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("_a"),
-        F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("_b"),
-        F.first("_frac").alias("_frac"),
-    )
-    return agg.select(
-        *keys, (F.col("_a") + (F.col("_b") - F.col("_a")) * F.col("_frac")).alias(out)
+    counted = running_counts(values, [*keys, "_v"])
+    at = (F.col("_n") - 1) * F.lit(q)
+    groups = counted.groupBy(*keys).agg(F.min("before").alias("_start"), F.sum("rows").alias("_n")).select(
+        *[F.col(k).alias(f"_key_{k}") for k in keys],
+        (F.col("_start") + F.floor(at)).alias("_lo"),
+        (F.col("_start") + F.ceil(at)).alias("_hi"),
+        (at - F.floor(at)).alias("_frac"),
     )
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys])
+    holds = lambda position: (F.col("before") <= position) & (position < F.col("before") + F.col("rows"))
+    found = counted.join(groups, same).where(holds(F.col("_lo")) | holds(F.col("_hi")))
+    low, high = (F.max(F.when(holds(F.col(p)), F.col("_v"))) for p in ("_lo", "_hi"))
+    return found.groupBy(*keys).agg((low + (high - low) * F.max("_frac")).alias(out))
 
 
 def mode_by(

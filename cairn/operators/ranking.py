@@ -6,8 +6,11 @@ each row's position inside its partition from ``monotonically_increasing_id``
 (partition index in the upper 31 bits, record number in the lower 33), and
 add the row count of all earlier partitions. The per-partition count table
 has one row per partition, so broadcasting it is bounded by the partition
-count, not by the data. A hot value cannot overload a task either: ranges are
-cut from a sample of the keys.
+count, not by the data.
+
+Rows that are equal in all ordering columns always land in one range.
+``row_numbers`` therefore asks for a key as a tie breaker, and
+``running_counts`` counts equal rows before it sorts.
 """
 
 from __future__ import annotations
@@ -70,6 +73,34 @@ def row_numbers(
     )
 
 
+def running_counts(df: DataFrame, order: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Each distinct combination of the ``order`` columns, with its number of ``rows`` and of rows ``before`` it.
+
+    Equal rows are counted before the sort, so a value that fills half the
+    table is one row of it. Every position of the sorted table lies in exactly
+    one result row: ``before <= position < before + rows``.
+    """
+    cols = _as_columns(order)
+    ensure_checkpoint_dir(df.sparkSession)
+    counted = df.groupBy(*order).agg(F.count(F.lit(1)).alias("rows"))
+    # Written once, for the same reason as in row_numbers.
+    sorted_values = (
+        counted.repartitionByRange(_partitions(df, partitions), *cols)
+        .withColumn("_cairn_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    earlier = Window.orderBy("_cairn_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sorted_values.groupBy("_cairn_part").agg(F.sum("rows").alias("_cairn_n")).select(
+        "_cairn_part", F.coalesce(F.sum("_cairn_n").over(earlier), F.lit(0)).alias("_cairn_offset")
+    )
+    within = Window.partitionBy("_cairn_part").orderBy(*cols).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        sorted_values.withColumn("before", F.coalesce(F.sum("rows").over(within), F.lit(0)))
+        .join(F.broadcast(offsets), "_cairn_part")
+        .select(*order, "rows", (F.col("before") + F.col("_cairn_offset")).alias("before"))
+    )
+
+
 def dense_codes(
     df: DataFrame,
     column: str,

@@ -5,20 +5,15 @@ from __future__ import annotations
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators.binning import exact_quantiles
-from cairn.operators.models import (
-    Boosting,
-    assemble,
-    fit_ols,
-    fit_regressor,
-    regression_curve,
-    sized_for_training,
-)
+from cairn.operators.boosting import Booster, Boosting, boost
+from cairn.operators.models import assemble, fit_ols
 from cairn.operators.ranking import row_numbers
 from cairn.operators.splits import balanced_folds
 from cairn.plans.parcels.features import (
@@ -40,6 +35,10 @@ log = logging.getLogger(__name__)
 DATE_FEATURES = ["transaction_year", "transaction_month", "transaction_quarter"]
 
 
+#: The model of greatest weight in the blend learns from parcels with fewer bedrooms than this.
+SECOND_MODEL_BEDROOMS = 8.0
+
+
 def ols_features(df: DataFrame) -> list[str]:
     return [c for c in float_columns(df) if c not in ("logerror",)]
 
@@ -106,14 +105,12 @@ def tree_features(table: DataFrame) -> list[str]:
     return numeric + ENGINEERED + [f"{c}_flag" for c in PARCEL_STRINGS]
 
 
-def regressor_settings(depth: int = 5, seed: int = 42) -> Boosting:
-    """Log-error boosting: rate 0.037, up to 60 rounds, stop after 50 without improvement.
+def regressor_settings(depth: int = 5) -> Boosting:
+    """Log-error boosting: rate 0.037, up to 500 rounds, stop after 50 without improvement.
 
-    Leaves need at least 20 sales: log errors are mostly noise, and a first
-    tree (which MLlib adds at full weight) fitted to single sales would
-    carry that noise into every later round.
+    Leaves need at least 20 sales: log errors are mostly noise.
     """
-    return Boosting(rounds=80, depth=depth, rate=0.037, patience=50, seed=seed, min_rows_per_leaf=20)
+    return Boosting(rounds=500, depth=depth, rate=0.037, patience=50, least=20)
 
 
 def training_median(train: DataFrame) -> float | None:
@@ -135,57 +132,89 @@ def _submission(scored: DataFrame) -> DataFrame:
     return scored.select(F.col("parcelid").alias("ParcelId"), *[F.col("prediction").alias(m) for m in MONTHS])
 
 
+def median_error(train: DataFrame, valid: DataFrame) -> float | None:
+    """Mean absolute error on ``valid`` of predicting the median of ``train``: what a model has to beat."""
+    median = training_median(train)
+    if median is None:
+        return None
+    return valid.agg(F.avg(F.abs(F.col("logerror") - F.lit(median)))).first()[0]
+
+
 def parcel_single_model_submission(
-    spark: SparkSession, base_dir: str, n_train: int = 80000, settings: Boosting | None = None,
+    spark: SparkSession, base_dir: str, n_train: int | None = None, settings: Boosting | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """One boosted regressor validated on the sales after the first ``n_train`` by date,
-    its prediction repeated across the six months."""
+    its prediction repeated across the six months.
+
+    By default, nine tenths of the sales train, whatever their number.
+    """
     settings = settings or regressor_settings()
     table = model_parcels(parcels(spark, base_dir))
     rows = _training_rows(spark, base_dir, table)
     features = tree_features(table)
     ranked = row_numbers(rows, ["transactiondate", "parcelid", "logerror"], out="_pos")
-    data = assemble(ranked, features).persist(StorageLevel.MEMORY_AND_DISK)
-    train, valid = data.where(F.col("_pos") < n_train), data.where(F.col("_pos") >= n_train)
-    model, rounds, mae = fit_regressor(train, valid, "logerror", settings)
-    median = training_median(train)
-    baseline = valid.agg(F.avg(F.abs(F.col("logerror") - F.lit(median)))).first()[0] if median is not None else None
-    log.info("validation MAE %s at round %s; training-median MAE %s", mae, rounds, baseline)
-    scored = model.transform(assemble(table, features))
-    out = _submission(scored)
+    data = assemble(ranked, features).select("_pos", "logerror", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    if n_train is None:
+        n_train = data.count() * 9 // 10
+    late = (F.col("_pos") >= n_train).cast("int")
+    model = boost(data.withColumn("late", late), "logerror", settings, held=[1], fold="late")[1]
+    median = median_error(data.where(late == 0), data.where(late == 1))
+    log.info("validation MAE %s at round %s; training-median MAE %s", min(model.losses, default=None), model.best_round, median)
+    data.unpersist()
+    out = _submission(assemble(table, features).withColumn("prediction", model.score(F.col("features"))))
     return submit(out, "parcel_single_model_submission", output, decimals=4)
 
 
+def validate_regressor(
+    data: DataFrame, k: int, settings: Boosting
+) -> list[tuple[int, int, float | None, int | None, float | None]]:
+    """Per fold of ``data``: rows, MAE at the best round, that round, and the MAE of the other folds' median."""
+    sizes = {r.fold: r["count"] for r in data.groupBy("fold").count().collect()}
+    models = boost(data, "logerror", settings, held=sorted(sizes), fold="fold")
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        medians = pool.map(lambda f: median_error(data.where(F.col("fold") != f), data.where(F.col("fold") == f)), sizes)
+        medians = dict(zip(sizes, medians, strict=True))
+    results = []
+    for fold in range(k):
+        model = models.get(fold)
+        mae, best = (min(model.losses), model.best_round) if model else (None, None)
+        results.append((fold, sizes.get(fold, 0), mae, best, medians.get(fold)))
+        log.info("fold %s: %s rows, MAE %s at round %s; training-median MAE %s", *results[-1])
+    return results
+
+
+def fit_on_all(data: DataFrame, folds: list[tuple], settings: Boosting) -> Booster:
+    """The regressor fitted on all rows, with as many rounds as the longest fold needed."""
+    longest = max((best for _, _, _, best, _ in folds if best), default=settings.rounds)
+    return boost(data, "logerror", replace(settings, rounds=longest))[None]
+
+
 def parcel_regressor_cv(
     spark: SparkSession, base_dir: str, k: int = 5, seed: int = 42, settings: Boosting | None = None
 ) -> DataFrame:
     """Five-fold validation of the regressor: fold rows, MAE at the best round and that round.
 
-    The final model is refitted on all rows with the largest best round.
+    The log sets each fold's MAE next to that of the training median. The
+    final model is refitted on all rows with the largest best round.
     """
     settings = settings or regressor_settings()
     table = model_parcels(parcels(spark, base_dir))
-    rows = _training_rows(spark, base_dir, table)
-    features = tree_features(table)
-    folded = balanced_folds(rows, ["parcelid", "transactiondate", "logerror"], k, seed)
-    data = assemble(folded, features).persist(StorageLevel.MEMORY_AND_DISK)
-
-    def run(fold: int):
-        train, valid = data.where(F.col("fold") != fold), data.where(F.col("fold") == fold)
-        n = valid.count()
-        if n == 0:
-            return fold, 0, None, None
-        b, mae = regression_curve(train, valid, "logerror", settings)
-        return fold, n, mae, b
-
-    # Folds are independent fits; running them from threads lets their small jobs overlap.
-    with ThreadPoolExecutor(max_workers=k) as pool:
-        results = list(pool.map(run, range(k)))
-    largest = max((r[3] for r in results if r[3]), default=settings.rounds)
-    settings.regressor("logerror", rounds=largest).fit(sized_for_training(data))
-    log.info("refitted on all rows with %s rounds", largest)
-    return spark.createDataFrame(results, "fold int, rows bigint, mae double, best_round int")
+    data = folded_sales(spark, base_dir, table, k, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    folds = validate_regressor(data, k, settings)
+    model = fit_on_all(data, folds, settings)
+    log.info("refitted on all rows with %s rounds", model.best_round)
+    data.unpersist()
+    return spark.createDataFrame([f[:4] for f in folds], "fold int, rows bigint, mae double, best_round int")
+
+
+def folded_sales(
+    spark: SparkSession, base_dir: str, table: DataFrame, k: int, seed: int, max_bedrooms: float | None = None
+) -> DataFrame:
+    """Training sales as model inputs, in ``k`` shuffled folds."""
+    rows = assemble(_training_rows(spark, base_dir, table, max_bedrooms), tree_features(table))
+    key = ["parcelid", "transactiondate", "logerror"]
+    return balanced_folds(rows.select(*key, "features"), key, k, seed)
 
 
 def valuation_error_blend(
@@ -196,7 +225,7 @@ def valuation_error_blend(
 
     The parcel table is stored once and reused. Least squares sees the sale
     date parts and is scored at the first day of each month; the boosted
-    models (one trained only on parcels with fewer than 8 bedrooms) are
+    models (the second, which weighs most, trained only on parcels with fewer than 8 bedrooms) are
     validated over ``k`` folds and refitted on all training rows.
     """
     stored = parcel_materialize(spark, base_dir, store)
@@ -205,33 +234,21 @@ def valuation_error_blend(
     features_ols = ols_features(stored) + DATE_FEATURES
     coefs, intercept = ols_fit_table(all_rows, features_ols)
     features = tree_features(table)
-    first = regressor_settings(depth=5, seed=seed)
-    second = regressor_settings(depth=6, seed=seed + 1)
-    models = {}
-    for name, settings, max_bed in (("xgb", first, 8.0), ("lgb", second, None)):
-        rows = _training_rows(spark, base_dir, table, max_bed)
-        folded = balanced_folds(rows, ["parcelid", "transactiondate", "logerror"], k, seed)
-        data = assemble(folded, features).persist(StorageLevel.MEMORY_AND_DISK)
-
-        def run(fold: int, data=data, settings=settings, name=name):
-            train, valid = data.where(F.col("fold") != fold), data.where(F.col("fold") == fold)
-            if valid.isEmpty():
-                return None
-            b, mae = regression_curve(train, valid, "logerror", settings)
-            median = training_median(train)
-            base_mae = valid.agg(F.avg(F.abs(F.col("logerror") - F.lit(median)))).first()[0]
-            log.info("%s fold %s: MAE %.5f at round %s; training median %.5f", name, fold, mae, b, base_mae)
-            return b
-
-        with ThreadPoolExecutor(max_workers=k) as pool:
-            rounds = [b for b in pool.map(run, range(k)) if b is not None]
-        final = settings.regressor("logerror", rounds=max(rounds, default=settings.rounds)).fit(sized_for_training(data))
-        models[name] = final
+    first = regressor_settings(depth=5)
+    second = regressor_settings(depth=6)
+
+    def fit(kind: tuple[Boosting, float | None]) -> Booster:
+        settings, max_bedrooms = kind
+        data = folded_sales(spark, base_dir, table, k, seed, max_bedrooms).persist(StorageLevel.MEMORY_AND_DISK)
+        model = fit_on_all(data, validate_regressor(data, k, settings), settings)
+        data.unpersist()
+        return model
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        models = list(pool.map(fit, [(first, None), (second, SECOND_MODEL_BEDROOMS)]))
     scored = assemble(table, features)
-    for name, model in models.items():
-        m = model.copy()
-        m.setPredictionCol(f"_{name}")
-        scored = m.transform(scored)
+    for name, model in zip(("_xgb", "_lgb"), models, strict=True):
+        scored = scored.withColumn(name, model.score(F.col("features")))
     out = scored.select(
         F.col("parcelid").alias("ParcelId"),
         *[

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.functions.text import normalize_question
-from cairn.operators.models import Boosting, binary_log_loss, fit_binary, positive_probability
+from cairn.operators.boosting import Boosting, boost
+from cairn.operators.models import binary_log_loss
 from cairn.operators.splits import holdout_flag
 from cairn.plans.questions.text import class_weight, pair_features_of, pairs, vocabulary_of
 from cairn.sources import read_table
@@ -65,12 +66,12 @@ def fit_pair_model(
     data = _both_orders(data).withColumn("label", F.col("is_duplicate").cast("double")).withColumn(
         "weight", class_weight()
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    labelled = data.where(F.col("is_duplicate").isNotNull())
-    train, valid = labelled.where(~F.col("_hold")), labelled.where(F.col("_hold"))
-    model, rounds, _ = fit_binary(train, valid, "label", settings, weight="weight")
-    metrics = {"rounds": rounds}
+    labelled = data.where(F.col("is_duplicate").isNotNull()).withColumn("held", F.col("_hold").cast("int"))
+    valid = labelled.where("held = 1")
+    model = boost(labelled, "label", settings, classes=2, held=[1], fold="held", weight="weight")[1]
+    metrics = {"rounds": model.best_round}
     if not valid.isEmpty():
-        held = positive_probability(model.transform(valid), "p")
+        held = valid.withColumn("p", model.score(F.col("features")))
         rate = held.agg((F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).alias("r")).first()["r"]
         metrics["log_loss"] = binary_log_loss(held, "label", "p", F.col("weight"))
         metrics["constant_log_loss"] = binary_log_loss(held.withColumn("p", F.lit(rate)), "label", "p", F.col("weight"))
@@ -88,6 +89,6 @@ def duplicate_pairs(
     """Duplicate probability for every pair to score (``test_id``, ``is_duplicate``)."""
     model, data, _ = fit_pair_model(spark, base_dir, holdout, seed, settings)
     to_score = data.where(F.col("is_duplicate").isNull())
-    scored = positive_probability(model.transform(to_score), "p")
+    scored = to_score.withColumn("p", model.score(F.col("features")))
     out = scored.groupBy(F.col("id").alias("test_id")).agg(F.avg("p").alias("is_duplicate"))
     return submit(out, "duplicate_pairs", output)

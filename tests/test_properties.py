@@ -197,29 +197,3 @@ def test_materialize_ignores_an_incomplete_attempt(spark, sf001):
     out = parcel_submissions.parcel_materialize(spark, sf001, store=store)
     assert out.count() == spark.read.parquet(f"{sf001}/parcels.parquet").count()
     assert len(os.listdir(store)) == 2
-
-
-def test_truncated_booster_equals_refit(spark):
-    from pyspark.ml.functions import vector_to_array
-    from pyspark.ml.linalg import Vectors
-
-    from cairn.operators.models import Boosting, boost_until_stopped, first_trees
-
-    rng = np.random.default_rng(3)
-    rows = [(float(rng.random() < 0.4), Vectors.dense(rng.normal(size=4).tolist())) for _ in range(300)]
-    df = spark.createDataFrame(rows, ["y", "features"])
-    settings = Boosting(rounds=8, depth=3)
-    full = settings.classifier("y").fit(df)
-    short = settings.classifier("y", rounds=5).fit(df)
-    got = first_trees(full, 5).transform(df).select(vector_to_array("probability")[1].alias("p"), "features")
-    want = short.transform(df).select(vector_to_array("probability")[1].alias("q"), "features")
-    a = [r.p for r in got.collect()]
-    b = [r.q for r in want.collect()]
-    assert np.allclose(a, b, atol=1e-12)
-
-    # An error that falls for 130 rounds is followed that far, and patience beyond.
-    tried = []
-    model, best, errors = boost_until_stopped(
-        lambda n: tried.append(n) or n, lambda n: [abs(130 - i) for i in range(1, n + 1)], rounds=40, patience=50
-    )
-    assert best == 130 and model == tried[-1] >= 180 and tried[0] == 40

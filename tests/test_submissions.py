@@ -6,7 +6,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from cairn.operators.calibration import match_priors
-from cairn.operators.models import Boosting
+from cairn.operators.boosting import Boosting
 from cairn.plans.baskets.models import next_basket_threshold
 from cairn.plans.listings.encodings import listing_stratified_folds
 from cairn.plans.parcels.submissions import parcel_submission_ensemble
@@ -26,7 +26,7 @@ def test_a_plain_call_leaves_a_readable_submission(spark, sf0001, tmp_path):
 
 def test_new_test_orders_get_new_scores(spark, sf0001, tmp_path):
     for name in ("basket_orders", "order_lines", "products"):
-        shutil.copy(f"{sf0001}/{name}.parquet", tmp_path / f"{name}.parquet")
+        shutil.copyfile(f"{sf0001}/{name}.parquet", tmp_path / f"{name}.parquet")
     settings = Boosting(rounds=3, depth=3)
     before = next_basket_threshold(spark, str(tmp_path), t=0.0, settings=settings)
     orders = spark.read.parquet(f"{sf0001}/basket_orders.parquet")
