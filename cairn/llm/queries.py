@@ -13,13 +13,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.llm.alignment import align
+from cairn.llm.best_fit import place, token_pieces
 from cairn.llm.exact_dedup import content_groups
 from cairn.llm.main_text import main_texts
 from cairn.llm.mixing import mix
 from cairn.llm.near_dedup import near_duplicates
 from cairn.llm.packing import pack_documents
 from cairn.llm.pseudonyms import pseudonymise
-from cairn.llm.tables import read
+from cairn.llm.tables import read, settle
 from cairn.llm.toxicity import fit, scorer
 from cairn.llm.vector_search import highest_products
 from cairn.llm.warc import archive_round_trip
@@ -94,3 +96,17 @@ def pseudonymous_documents(spark: SparkSession, base_dir: str, key: str = "chang
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 vectors of highest inner product for every twentieth vector."""
     return highest_products(read(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def whole_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document lies in the fewest sequences of 2,048 tokens, with a checksum of its pieces."""
+    pieces = token_pieces(read(spark, base_dir, "documents"), vocabulary_path("byte_bpe_50k.tiktoken"))
+    summed = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return place(settle(summed, "pieces"))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How two tokenizers' tokens correspond in each document, and how common its links are in the corpus."""
+    paths = [vocabulary_path(name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")]
+    rows, _ = align(read(spark, base_dir, "documents"), *paths)
+    return rows
