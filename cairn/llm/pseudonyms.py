@@ -112,7 +112,7 @@ def pseudonym(value: Column, key: str) -> Column:
     body = digits.substr(F.lit(1), F.length(digits) - 1)
     moved = permute_digits(body, key, F.lit("card"))
     check = F.pmod(-luhn_sum(F.concat(moved, F.lit("0"))), F.lit(10)).cast("string")
-    card = F.when(luhn_sum(digits) % 10 == 0, refill(value, F.concat(moved, check))).otherwise(value)
+    card = F.when(F.length(digits).between(13, 19) & (luhn_sum(digits) % 10 == 0), refill(value, F.concat(moved, check))).otherwise(value)
 
     country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])|^\+\d", 0)
     local = value.substr(F.length(country) + 1, F.length(value))

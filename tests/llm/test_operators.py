@@ -329,3 +329,13 @@ def test_transcripts_recover_roles(spark):
     assert np.mean(right) >= 0.95
     assert got[101].turns[0].text == " ".join(words(1010, 5)) + "?"
     assert got[900].turns == got[901].turns == [] and len(got[902].turns) == 1
+
+
+def test_long_runs_of_numbers_are_no_cards(spark):
+    """Runs of more than 19 digits stay, whether or not they pass the check of card numbers."""
+    rng = np.random.default_rng(11)
+    # Made-up lists of small numbers, which are no cards.
+    runs = [" ".join(str(x) for x in rng.integers(10, 100, n)) for n in range(10, 31) for _ in range(12)]
+    rows = spark.createDataFrame(list(enumerate(runs)), "doc_id long, text string")
+    got = pseudonyms.pseudonymise(rows, "key").orderBy("doc_id").collect()
+    assert [r.text for r in got] == runs and not any(r.n_replaced for r in got)
