@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from cairn.functions.columns import f_beta, fill_missing, offset, patch_value, sanitize_numeric
 from cairn.operators.grouping import group_stats
 from cairn.sources.files import read_predictions, write_csv, write_matrix
-from cairn.sources.readers import read_csv, read_json_table, read_text_pairs, read_word_vectors
+from cairn.sources.readers import read_csv, read_json_table, read_quoted_csv, read_text_pairs, read_word_vectors
 
 
 def _write(text: str, name: str) -> str:
@@ -112,3 +112,18 @@ def test_group_stats_names_and_attach(spark):
     assert stats[1]["_u_mean_by_x"] == 15.0 and stats[1]["_u_count_by_x"] == 2
     attached = group_stats(df, ["u"], "x", ["sum"], attach=True)
     assert attached.count() == 4 and "_u_sum_by_x" in attached.columns
+
+
+@pytest.mark.parametrize("block", [7, 64, 1 << 20])
+def test_quoted_csv_survives_any_cut(spark, block):
+    """Records come back whole wherever the file is cut between tasks."""
+    # Made-up fields with everything that could break a record.
+    fields = ["a\nb", '"\n"', "", "x,y", "\\", '\\"', "\n\n\n", 'say ""', " é\r\n ", "plain"] * 3
+    text = "id,value\n" + "".join(f'{i},"{v.replace(chr(34), chr(34) * 2)}"\n' for i, v in enumerate(fields))
+    path = _write(text, "pairs.csv")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(block))
+    try:
+        rows = read_quoted_csv(spark, path, T.StructType.fromDDL("id int, value string")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert {r.id: r.value or "" for r in rows} == dict(enumerate(fields)) and len(rows) == len(fields)
