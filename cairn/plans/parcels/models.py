@@ -106,11 +106,11 @@ def tree_features(table: DataFrame) -> list[str]:
 
 
 def regressor_settings(depth: int = 5) -> Boosting:
-    """Log-error boosting: rate 0.037, up to 500 rounds, stop after 50 without improvement.
+    """Log-error boosting: rate 0.037, up to 120 rounds, stop after 50 without improvement.
 
     Leaves need at least 20 sales: log errors are mostly noise.
     """
-    return Boosting(rounds=500, depth=depth, rate=0.037, patience=50, least=20)
+    return Boosting(rounds=120, depth=depth, rate=0.037, patience=50, least=20)
 
 
 def training_median(train: DataFrame) -> float | None:

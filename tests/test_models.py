@@ -5,6 +5,7 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from cairn.plans.baskets import models as basket_models
@@ -108,6 +109,25 @@ def test_valuation_blend_shape(spark, sf0001):
     assert np.allclose(vals, np.round(vals, 4))
 
 
+def test_the_heavier_blended_model_learns_from_fewer_bedrooms(spark, sf0001, monkeypatch):
+    """Rows without a bedroom count are not below the limit, so only the other model's training rows hold them."""
+    column = parcel_models.tree_features(parcel_models.model_parcels(parcel_models.parcels(spark, sf0001))).index("bedroomcnt")
+
+    class Marker:
+        def __init__(self, data, *_):
+            self.complete = data.where(vector_to_array("features")[column] == -1).isEmpty()
+
+        def score(self, features):
+            return F.lit(float(self.complete))
+
+    monkeypatch.setattr(parcel_models, "validate_regressor", lambda *_: [])
+    monkeypatch.setattr(parcel_models, "fit_on_all", Marker)
+    store = os.path.join(tempfile.mkdtemp(prefix="store-"), "parcels")
+    out = parcel_models.valuation_error_blend(spark, sf0001, store=store).toPandas()
+    # 0.5944 of the model without such rows, none of the other, and a small least-squares part.
+    assert (out["201610"] - 0.5944).abs().median() < 0.1
+
+
 def test_duplicate_pairs_scores_are_symmetric(spark, sf0001):
     base = sf0001
     out = question_models.duplicate_pairs(spark, base).toPandas().set_index("test_id")
