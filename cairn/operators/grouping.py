@@ -59,14 +59,13 @@ def mode_by(
     return best.select(*keys, F.col("_m._v").alias(out))
 
 
-# Aggregate builders by method name, for named grouped statistics.
+# Aggregate builders by method name, for named grouped statistics; "median" is known besides.
 METHODS = {
     "count": F.count,
     "sum": F.sum,
     "min": F.min,
     "max": F.max,
     "mean": F.avg,
-    "median": F.median,
     "std": F.stddev_samp,
     "nunique": F.count_distinct,
 }
@@ -83,16 +82,18 @@ def group_stats(
 
     Rows with a null key are left out of the groups. With ``attach`` the
     statistics are joined back to every row of ``df`` (rows with null keys get
-    nulls); otherwise one row per group is returned. ``median`` buffers a
-    group in one task; use :func:`group_quantile` for groups that may be huge.
+    nulls); otherwise one row per group is returned. ``median`` leaves out NaN
+    and is taken by :func:`group_quantile`, so groups may be huge.
     """
     keys = list(keys)
-    prefix = "_" + "_".join(keys)
-    aggs = [METHODS[m](F.col(target)).alias(f"{prefix}_{m}_by_{target}") for m in methods]
-    present = F.col(keys[0]).isNotNull()
-    for k in keys[1:]:
-        present = present & F.col(k).isNotNull()
-    stats = df.where(present).groupBy(*keys).agg(*aggs)
+    names = {m: f"_{'_'.join(keys)}_{m}_by_{target}" for m in methods}
+    rows = df.where(reduce(and_, [F.col(k).isNotNull() for k in keys]))
+    stats = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_rows"), *[METHODS[m](F.col(target)).alias(n) for m, n in names.items() if m != "median"]
+    )
+    if "median" in names:
+        stats = stats.join(group_quantile(rows, keys, target, out=names["median"]), keys, "left")
+    stats = stats.select(*keys, *names.values())
     if not attach:
         return stats
     return df.join(stats, keys, "left")

@@ -25,19 +25,18 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def complete_attempt(spark: SparkSession, path: str) -> str | None:
-    """The newest attempt under ``path`` that holds a ``_SUCCESS`` marker."""
+def complete_attempts(spark: SparkSession, path: str) -> list[str]:
+    """The folders under ``path`` that hold a ``_SUCCESS`` marker, the newest first."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
-        return None
-    attempts = sorted(
-        (st.getPath().toString() for st in fs.listStatus(hpath) if st.isDirectory()), reverse=True
-    )
-    for attempt in attempts:
-        afs, apath = _fs(spark, attempt + "/_SUCCESS")
-        if afs.exists(apath):
-            return attempt
-    return None
+        return []
+    attempts = sorted((st.getPath().toString() for st in fs.listStatus(hpath) if st.isDirectory()), reverse=True)
+    return [a for a in attempts if fs.exists(_fs(spark, a + "/_SUCCESS")[1])]
+
+
+def complete_attempt(spark: SparkSession, path: str) -> str | None:
+    """The newest complete attempt under ``path``."""
+    return next(iter(complete_attempts(spark, path)), None)
 
 
 def stored_table(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
