@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cairn.llm.tables import merge_parts, salt, settle
+from cairn.llm.tables import settle
 
 #: Leading characters of a text that take part in the splitters. Splitters are sampled on the driver, so they stay short.
 HEAD = 16
@@ -27,9 +27,10 @@ def content_groups(
     ``"smallest"`` or ``"largest"``: which identifier stays.
 
     The texts are range-partitioned by sampled splitters, sorted (Spark spills
-    to disk), and each is compared in full with its neighbour. The copies of a
-    text are dealt into ``SALTS`` runs, which lie in different ranges if they
-    are many; a text's runs are then joined by digest.
+    to disk), and each is compared in full with its neighbour. Only a text whose
+    copies would fill more than one range is sorted in several runs; the first
+    texts of its runs are then compared in full as well. There are fewer such
+    texts than ranges, so what is broadcast about them stays small.
 
     Null texts count as empty, and empty texts equal each other. A null
     identifier stays only if all identifiers of the group are null. Of rows that
@@ -43,24 +44,46 @@ def content_groups(
 
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), (normalise(text) if normalise else text).alias("content")).select(
-        "id",
-        "content",
-        F.substring("content", 1, HEAD).alias("head"),
-        F.xxhash64("content").alias("tail"),
-        salt("id").alias("part"),
+        "id", "content", F.substring("content", 1, HEAD).alias("head"), F.xxhash64("content").alias("tail")
+    )
+    ranges, total = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), docs.count()
+    share = F.col("n") * ranges / max(total, 1)
+    frequent = rows.groupBy("tail").agg(F.count("*").alias("n")).where((F.col("n") > 1) & (share > 1))
+    dealt = rows.join(F.broadcast(frequent.select("tail", F.ceil(share).alias("runs"))), "tail", "left").withColumn(
+        "part", F.coalesce(F.pmod(F.xxhash64("id"), "runs"), F.lit(0))
     )
     run = Window.partitionBy("head", "tail", "part", "content").orderBy(best("id"))
     whole = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sorted_rows = rows.repartitionByRange("head", "tail", "part").select(
+    first = F.row_number().over(run) == 1
+    compared = dealt.repartitionByRange("head", "tail", "part").select(
         "id",
         "part",
         F.sha2(F.col("content").cast("binary"), 256).alias("text_sha256"),
         F.first("id").over(whole).alias("winner"),
         F.count(F.lit(1)).over(whole).alias("copies"),
-        (F.row_number().over(run) == 1).alias("first"),
+        first.alias("first"),
+        F.when(first & F.col("runs").isNotNull(), F.col("content")).alias("again"),
+    )
+    compared = settle(compared)
+
+    ordered = Window.partitionBy("again").orderBy(best("winner"), "part")
+    every = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    joined = compared.where("again is not null").select(
+        "text_sha256",
+        "part",
+        F.first("winner").over(every).alias("best"),
+        F.sum("copies").over(every).alias("all_copies"),
+        (F.row_number().over(ordered) == 1).alias("leads"),
+    )
+    merged = compared.drop("again").join(F.broadcast(joined), ["text_sha256", "part"], "left")
+    in_runs = F.col("leads").isNotNull()
+    return merged.select(
+        F.col("id").alias(id_col),
+        F.when(in_runs, F.col("best")).otherwise(F.col("winner")).alias("keep_id"),
+        F.coalesce("all_copies", "copies").alias("group_size"),
+        (F.col("first") & F.coalesce("leads", F.lit(True))).alias("kept"),
+        "text_sha256",
     )
-    merged = merge_parts(settle(sorted_rows), "text_sha256", "part", "first", "winner", best("winner"), "copies")
-    return merged.select(F.col("id").alias(id_col), "keep_id", "group_size", "kept", "text_sha256")
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **how) -> DataFrame:

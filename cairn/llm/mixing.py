@@ -69,8 +69,8 @@ def mix(
     ``source_size``, ``target``, ``repeats`` and ``taken`` (size times repeats).
     ``quality`` has ``id_col`` and ``quality``, the mean counting where an
     identifier repeats; documents that it lacks, and qualities that are null or not
-    positive, count as 1. Reruns agree, as the keys are drawn from ``seed`` and the
-    identifier. Null texts have no words; a repeated row counts as another
+    positive, count as 1. Reruns agree, as the keys are drawn from ``seed``, the
+    identifier and the text. Null texts have no words; a repeated row counts as another
     document. Other columns are ignored.
 
     No task holds a whole source: keys are cut into classes, whose sums place each
@@ -81,6 +81,7 @@ def mix(
         F.coalesce(F.col(source_col), F.lit("")).alias("name"),
         F.col(source_col).isNull().alias("nameless"),
         word_count(F.col(text_col)).alias("size"),
+        F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)).alias("draw"),
     )
     good = F.lit(1.0)
     if quality is not None:
@@ -88,9 +89,9 @@ def mix(
         means = quality.groupBy(F.col(id_col).alias("id")).agg(F.avg("quality").alias("quality"))
         rows = rows.join(means, "id", "left")
         good = F.when(F.col("quality") > 0, F.col("quality")).otherwise(good)
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("id")), 11).cast("double")
+    bits = F.shiftrightunsigned("draw", 11).cast("double")
     uniform = (bits + 0.5) / F.lit(float(1 << 53))
-    rows = rows.select("id", "name", "nameless", "size", (-F.log(uniform) / good).alias("key"))
+    rows = rows.select("id", "name", "nameless", "size", "draw", (-F.log(uniform) / good).alias("key"))
     rows = settle(rows.withColumn("class", F.floor(F.log2("key") * CLASSES)))
 
     classes = rows.groupBy("nameless", "name", "class").agg(F.sum("size").alias("class_size"))
@@ -105,7 +106,7 @@ def mix(
         targets.select("nameless", "name", "source_size", "target"), ["nameless", "name"]
     )
 
-    within = Window.partitionBy("nameless", "name", "class").orderBy("key", "id").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("nameless", "name", "class").orderBy("key", "id", "draw").rowsBetween(Window.unboundedPreceding, -1)
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0))
     drawn = (
         rows.join(placed.drop("class_size"), ["nameless", "name", "class"])

@@ -1,9 +1,10 @@
-"""Near duplicates by MinHash: candidates from bands, bounds on what differs from bitmaps, links from full sets."""
+"""Near duplicates by b-bit MinHash: candidates from bands, estimates from low bits of minima, links from full sets."""
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,12 @@ from cairn.llm.tables import salt, settle
 #: Minima per band, and bands. Two sets of similarity 0.85 share no band once in a million times, of 0.8 once in 20,000.
 ROWS, BANDS = 5, 25
 HASHES = ROWS * BANDS
-#: Bits of the bitmap that each document gets, and of the finer one of documents that share a band.
-COARSE, FINE = 512, 2048
+#: Low bits that are kept of each minimum. Different minima agree in them once in 16 times, which estimates allow for.
+LOW_BITS = 4
+#: How far below the limit a pair may be estimated and still be compared in full. A pair at 0.8 is estimated lower once in 10 million times.
+MARGIN = 0.25
+#: Bits of the bitmap of documents that share a band.
+FINE = 2048
 
 
 def _factors(seed: int, count: int) -> np.ndarray:
@@ -27,7 +32,7 @@ def _factors(seed: int, count: int) -> np.ndarray:
 
 
 _FACTORS = _factors(20240229, HASHES)
-_SKETCH = "id long, n long, content binary, bands array<long>, coarse array<long>"
+_SKETCH = "id long, n long, content binary, bands array<long>, low array<long>"
 
 
 def minima(shingles: np.ndarray) -> np.ndarray:
@@ -59,13 +64,28 @@ def band_keys(least: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def coarse_difference(left: Column, right: Column) -> Column:
-    """The number of bits in which two coarse bitmaps differ."""
-    return sum((F.bit_count(left[i].bitwiseXOR(right[i])) for i in range(COARSE // 64)), F.lit(0))
+def low_bits(least: np.ndarray) -> np.ndarray:
+    """The low bits of each row's minima, packed: for each bit, two 64-bit integers that hold it for all minima.
+
+    Minima are scrambled first, as their own low bits depend only on those of the shingles.
+    """
+    scrambled = mix(least.astype(np.uint64))
+    bits = np.zeros((len(least), LOW_BITS, 128), np.uint8)
+    for i in range(LOW_BITS):
+        bits[:, i, :HASHES] = (scrambled >> np.uint64(i)) & np.uint64(1)
+    return np.packbits(bits, axis=2, bitorder="little").reshape(len(least), 16 * LOW_BITS).view(np.int64)
+
+
+def estimated_similarity(left: Column, right: Column) -> Column:
+    """The similarity of two sets by the share of minima whose low bits agree, less those that agree by chance."""
+    differ = lambda word: reduce(Column.bitwiseOR, [left[i].bitwiseXOR(right[i]) for i in range(word, 2 * LOW_BITS, 2)])
+    agree = 1 - (F.bit_count(differ(0)) + F.bit_count(differ(1))) / HASHES
+    chance = 2.0**-LOW_BITS
+    return (agree - chance) / (1 - chance)
 
 
 def fine_difference(left: Column, right: Column) -> Column:
-    """The same for fine bitmaps.
+    """The number of bits in which two bitmaps differ.
 
     An array aggregate, since one expression per integer would be too long for the JVM to compile.
     """
@@ -82,7 +102,7 @@ def within_reach(difference: Column, sizes: Column, percent: int) -> Column:
 
 
 def sketches(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
-    """Set size, digest of the set, band keys and coarse bitmap of each document."""
+    """Set size, digest of the set, band keys and low bits of the minima of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -94,9 +114,9 @@ def sketches(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFra
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
                     pa.array(list(band_keys(least)), pa.list_(pa.int64())),
-                    pa.array([bitmap(s, COARSE) for s in sets], pa.list_(pa.int64())),
+                    pa.array(list(low_bits(least)), pa.list_(pa.int64())),
                 ],
-                ["id", "n", "content", "bands", "coarse"],
+                ["id", "n", "content", "bands", "low"],
             )
 
     return docs.select(id_col, text_col).mapInArrow(run, _SKETCH)
@@ -138,9 +158,10 @@ def near_duplicates(
     bucket all are compared with its hub, the document that shares most bands
     with others, so that a bucket of any size costs as many comparisons as it has
     members. Then members that aren't linked with the same hub are compared
-    with each other. Bitmaps rule out only pairs that cannot be similar enough, and
-    full sets confirm every link. Thus a link is missed only if it shares no band,
-    or depends on two different shingles with equal hashes.
+    with each other. Candidates whose low bits put them far below the limit go, as do
+    those that bitmaps of their sets prove to be below it, and full sets confirm every link. Thus a
+    link is missed only if it shares no band, is estimated ``MARGIN`` too low, or
+    depends on two different shingles with equal hashes.
 
     Texts with fewer words than ``width`` have one shingle, all their words.
     Null texts, and texts without words, have none and are linked with nothing; so
@@ -162,7 +183,7 @@ def near_duplicates(
     shared = settle(banded.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"))
     members = settle(banded.join(shared.hint("merge"), "key").select("key", "id", "size"))
     marks = settle(
-        members.groupBy("id").agg(F.sum("size").alias("ties")).hint("merge").join(distinct.select("id", "n", "coarse", "bands"), "id")
+        members.groupBy("id").agg(F.sum("size").alias("ties")).hint("merge").join(distinct.select("id", "n", "low", "bands"), "id")
     )
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
@@ -177,13 +198,13 @@ def near_duplicates(
     sets = settle(needed.mapInArrow(full_sets, "id long, shingles binary, fine array<long>"), "near-sets")
 
     known = members.join(marks.drop("bands"), "id")
-    hubs = known.groupBy("key").agg(F.max(F.struct("ties", -F.col("id"), "n", "coarse")).alias("hub"))
+    hubs = known.groupBy("key").agg(F.max(F.struct("ties", -F.col("id"), "n", "low")).alias("hub"))
     likely = F.least("n", "hub.n") * 100 >= F.greatest("n", "hub.n") * percent
-    near = within_reach(coarse_difference(F.col("coarse"), F.col("hub.coarse")), F.col("n") + F.col("hub.n"), percent)
+    alike = lambda left, right: estimated_similarity(F.col(left), F.col(right)) >= percent / 100 - MARGIN
     with_hub = (
         known.join(hubs, "key")
         .withColumn("b", -F.col("hub.col2"))
-        .where((F.col("id") != F.col("b")) & likely & near)
+        .where((F.col("id") != F.col("b")) & likely & alike("low", "hub.low"))
         .select(F.col("id").alias("a"), "b", F.col("hub.ties").alias("ties"))
         .distinct()
     )
@@ -192,7 +213,7 @@ def near_duplicates(
     # A member's anchor is the best connected document that it is known to be linked with.
     anchors = links.groupBy(F.col("a").alias("id")).agg(F.max(F.struct("ties", "b")).alias("anchor"))
     placed = members.select("key", "id").join(marks.join(anchors, "id", "left"), "id").select(
-        "key", "id", "n", "coarse", "bands", F.greatest(F.struct("ties", F.col("id").alias("b")), "anchor")["b"].alias("anchor")
+        "key", "id", "n", "low", "bands", F.greatest(F.struct("ties", F.col("id").alias("b")), "anchor")["b"].alias("anchor")
     )
     placed = settle(placed)
     split = placed.groupBy("key").agg(F.min("anchor").alias("one"), F.max("anchor").alias("other")).where("one != other")
@@ -203,7 +224,7 @@ def near_duplicates(
         left.join(right, F.col("l.key") == F.col("r.key"))
         .where("l.anchor < r.anchor and l.anchor != r.id and r.anchor != l.id")
         .where(F.least("l.n", "r.n") * 100 >= F.greatest("l.n", "r.n") * percent)
-        .where(within_reach(coarse_difference(F.col("l.coarse"), F.col("r.coarse")), sizes, percent))
+        .where(alike("l.low", "r.low"))
         .where(F.array_intersect("l.bands", "r.bands")[0] == F.col("l.key"))  # in the first bucket that they share
         .where(within_reach(fine_difference(F.col("l.fine"), F.col("r.fine")), sizes, percent))
         .select(F.col("l.id").alias("a"), F.col("r.id").alias("b"), F.lit(0).cast("long").alias("ties"))

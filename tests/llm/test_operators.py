@@ -58,6 +58,19 @@ def test_exact_groups_match_brute_force(odd_docs):
         assert all(r.doc_id == r.keep_id for r in got if r.kept)
 
 
+def test_copies_of_a_common_text_form_one_group(spark):
+    # One text fills a third of the rows, and only it is sorted in several runs.
+    rows = [(i, "common " * 50 if i % 3 == 0 else f"common {i // 6}") for i in range(3000)] + [(None, "common 0"), (7, None), (7, "")]
+    got = exact_dedup.content_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    groups = {}
+    for i, text in rows:
+        groups.setdefault(hashlib.sha256((text or "").encode()).hexdigest(), []).append(i)
+    assert len(got) == len(rows) and sum(r.kept for r in got) == len(groups)
+    for r in got:
+        same = groups[r.text_sha256]
+        assert (r.keep_id, r.group_size) == (min(i for i in same if i is not None), len(same))
+
+
 def test_dropping_copies_keeps_one_row_per_text_with_its_columns(odd_docs, empty_docs):
     left = exact_dedup.drop_copies(odd_docs)
     assert left.columns == odd_docs.columns
@@ -118,6 +131,20 @@ def test_short_texts_at_the_limit_are_all_linked(spark):
         assert [r for r in got if r.component_id != r.doc_id // 10 * 10] == []
 
 
+def test_low_bits_estimate_the_similarity(spark):
+    rng = np.random.default_rng(8)
+    pairs, true = [], []
+    for shared in np.linspace(0, 400, 60).astype(int):
+        values = rng.integers(0, 1 << 63, 800 - shared, dtype=np.uint64)
+        least = np.stack([near_dedup.minima(values[:400]), near_dedup.minima(values[-400:])])
+        pairs.append(near_dedup.low_bits(least).tolist())
+        true.append(shared / (800 - shared))
+    made = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i int, a array<long>, b array<long>")
+    got = [r[0] for r in made.orderBy("i").select(near_dedup.estimated_similarity(F.col("a"), F.col("b"))).collect()]
+    errors = np.array(got) - true
+    assert np.abs(errors).max() < 0.2 and abs(errors.mean()) < 0.02
+
+
 def test_texts_of_a_repeated_identifier_are_all_compared(spark):
     copied, other = words(80, 60), words(81, 60)
     rows = [(1, copied), (5, copied), (5, other), (8, [*other, "more"])]
@@ -146,6 +173,12 @@ def test_mix_meets_targets_and_repeats(spark, odd_docs, empty_docs):
     assert mixing.mix(empty_docs).count() == 0
 
 
+def test_mix_does_not_depend_on_partitions(spark):
+    rows = [(None if i % 2 else 7, "w " * (1 + i % 40) + str(i), f"s{i % 3}") for i in range(300)]
+    results = [sorted(mixing.mix(docs(spark, rows[::step]).repartition(n)).drop("doc_id").collect()) for step, n in ((1, 1), (-1, 7))]
+    assert results[0] == results[1]
+
+
 def test_mixing_keeps_documents_without_identifier(spark, tmp_path):
     spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
     made = docs(spark, [(1, "one two", "s"), (None, "three four", "s"), (None, "five", "s"), (2, "six", "s")])
