@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from cairn.llm.tables import settle
 
-#: Segments per vector, coarse to fine.
-LEVELS = (4, 16)
+#: Segments per vector, coarse to fine. Components of embeddings vary independently, so fine levels rule out most rows.
+LEVELS = (4, 16, 32, 48)
 #: Queries that are compared at a time.
 QUERIES = 256
+#: Times k rows that are compared in full at each level, to know how high the k-th best product is at least.
+FIRST = 16
 
 
 def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -33,38 +35,39 @@ def top_products(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, i
     """For each query the places and scores of the k rows of highest inner product, small ids first among equal scores.
 
     Bounds on the product, which are bounds on the distance from below, are computed
-    coarse to fine; only rows whose bounds reach the k-th best product known are
-    compared in full. A query's own row is left out.
+    coarse to fine. At each level the rows of highest bounds are compared in full, and
+    rows whose bounds are below the k-th best product known go; the others are
+    compared in full at the end. A query's own row is left out. Also gives how many
+    rows were left for that comparison.
     """
     real, wide = rows.astype(float), queries.astype(float)
     lengths = np.linalg.norm(wide, axis=1)
     longest = np.linalg.norm(real, axis=1).max(initial=0)
     exact = (real, wide) if lengths.max(initial=0) * longest < 2**52 else (rows, queries)
     slack = 1e-9 * (1 + lengths * longest)
-    theirs = [segment_statistics(real, n) for n in LEVELS]
+    stored = [segment_statistics(real, n) for n in LEVELS]
     for at in range(0, len(queries), QUERIES):
         part = slice(at, at + QUERIES)
-        mine = [segment_statistics(wide[part], n) for n in LEVELS]
-        other = ids[None, :] != query_ids[part, None]
-        bound = np.where(other, mine[0] @ theirs[0].T, -np.inf)
-        first = np.argpartition(-bound, min(k, len(ids)) - 1, axis=1)[:, :k]
-        known = np.einsum("qkd,qd->qk", real[first], wide[part])
-        known[~np.take_along_axis(other, first, axis=1)] = -np.inf
-        least = known.min(axis=1, keepdims=True) - slack[part, None] if len(ids) >= k else np.full((len(bound), 1), -np.inf)
-        live, columns = other & (bound >= least), np.arange(len(ids))
-        for finer, stored in zip(mine[1:], theirs[1:], strict=True):
+        live, columns = ids[None, :] != query_ids[part, None], np.arange(len(ids))
+        least = np.full((len(live), 1), -np.inf)
+        for segments, theirs in zip(LEVELS, stored, strict=True):
+            if len(columns) <= k:
+                break
+            bound = np.where(live, segment_statistics(wide[part], segments) @ theirs[columns].T, -np.inf)
+            many = min(FIRST * k, len(columns))
+            first = np.argpartition(-bound, many - 1, axis=1)[:, :many]
+            known = (real[columns[first]] @ wide[part, :, None])[:, :, 0]
+            known[~np.take_along_axis(live, first, axis=1)] = -np.inf
+            best = np.partition(known, many - k, axis=1)[:, many - k, None]
+            least = np.maximum(least, best - slack[part, None])
+            live &= bound >= least
             kept = live.any(axis=0)
             live, columns = live[:, kept], columns[kept]
-            live &= finer @ stored[columns].T >= least
-        kept = live.any(axis=0)
-        live, columns = live[:, kept], columns[kept]
-        scores = exact[1][part] @ exact[0][columns].T
-        for alive, row in zip(live, scores, strict=True):
-            left = np.flatnonzero(alive)
-            if len(left) > k:
-                left = left[row[left] >= np.partition(row[left], -k)[-k]]
-            order = np.lexsort((ids[columns[left]], -row[left]))[:k]
-            yield columns[left[order]], row[left[order]]
+        for query, alive in zip(exact[1][part], live, strict=True):
+            left = columns[alive]
+            scores = exact[0][left] @ query
+            order = np.lexsort((ids[left], -scores))[:k]
+            yield left[order], scores[order], len(left)
 
 
 def highest_products(
@@ -113,9 +116,9 @@ def highest_products(
         found = list(top_products(asked, query_ids, rows, ids, k))
         return pa.table(
             {
-                "query_id": np.repeat(query_ids, [len(places) for places, _ in found]),
-                "vec": np.concatenate([ids[places] for places, _ in found]),
-                "score": np.concatenate([scores for _, scores in found]).astype(np.int64),
+                "query_id": np.repeat(query_ids, [len(places) for places, *_ in found]),
+                "vec": np.concatenate([ids[places] for places, *_ in found]),
+                "score": np.concatenate([scores for _, scores, _ in found]).astype(np.int64),
             }
         )
 

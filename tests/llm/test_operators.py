@@ -220,6 +220,19 @@ def test_highest_products_match_brute_force(spark):
         assert own.sort_values("rank").score.tolist() == scores[want].tolist()
 
 
+def test_bounds_rule_out_most_rows():
+    """Made-up vectors in groups, as those of related texts are."""
+    rng = np.random.default_rng(5)
+    rows = np.floor(64 * (rng.normal(size=(40, 64))[np.arange(4000) % 40] + rng.normal(0, 0.5, (4000, 64)))).astype(int)
+    ids = np.arange(4000)
+    found = list(vector_search.top_products(rows[::50], ids[::50], rows, ids, 20))
+    for query, (places, scores, _) in zip(ids[::50], found, strict=True):
+        whole = np.where(ids == query, -(2**60), rows @ rows[query])
+        want = np.lexsort((ids, -whole))[:20]
+        assert places.tolist() == want.tolist() and scores.tolist() == whole[want].tolist()
+    assert np.mean([left for *_, left in found]) < 400
+
+
 def test_block_maxima_find_the_exact_neighbours():
     rng = np.random.default_rng(7)
     vectors = []
