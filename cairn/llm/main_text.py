@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cairn.llm.tables import bounded_sample
+
 MARK = re.compile(
     r"""<!--(?:.*?-->|.*\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)(?:>|\Z)""",
     re.S,
@@ -24,12 +26,19 @@ HIDDEN = frozenset("head noscript script style svg template textarea title ifram
 RAW = frozenset("script style textarea title".split())
 #: Elements around an article, or within it, that aren't part of it.
 ASIDE = frozenset("aside button dialog footer form menu nav select".split())
-#: Words in an element's class, id or role that say the same.
+#: Words in an element's class, id or role that say the same, if only words of layout stand with them.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer menu nav navbar navigation newsletter notice popup promo related share sharing sidebar social "
     "sponsor sponsored subscribe widget".split()
 )
+#: Words of layout, which tell nothing about what an element holds.
+LAYOUT = frozenset(
+    "area bar block bottom box button buttons container div group header icons inner item items left link links list "
+    "main message module overlay panel policy post posts primary right secondary section site slot top unit wrap wrapper".split()
+)
+#: Parts of a text that are its own whatever their names.
+OWN = frozenset("blockquote figure h1 h2 h3 h4 h5 h6 pre table".split())
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td "
@@ -43,6 +52,12 @@ MAIN = frozenset(("article", "main"))
 WRAPPERS = MAIN | {"html", "body"}
 
 
+def names_aside(named: str) -> bool:
+    """Whether one of the names in an element's attributes calls it an aside: ``ad-slot`` does, ``related-work`` doesn't."""
+    parts = (set(re.findall(r"[a-z]{2,}", name)) for name in named.split())
+    return any(words & ASIDE_NAMES and words <= ASIDE_NAMES | LAYOUT for words in parts)
+
+
 class Token(NamedTuple):
     """A run of text or a tag, with what its weight is looked up by."""
 
@@ -119,8 +134,8 @@ def read_tokens(page: str) -> Iterator[Token]:
             named = " ".join("".join(m) for m in NAMES.findall(found[3])).lower()
             words = set(re.split(r"[^a-z]+", named)) - {""}
             aside = top[2] or name in ASIDE
-            named = (*top[5], at) if words & ASIDE_NAMES and name not in WRAPPERS else top[5]
-            kind = ".".join([name, *sorted(words)[:4]]) if name in BLOCKS or words else f"{top[1].partition(' ')[0]} {name}"
+            named = (*top[5], at) if name not in WRAPPERS | OWN and names_aside(named) else top[5]
+            kind = ".".join([name, *sorted(words)]) if name in BLOCKS or words else f"{top[1].partition(' ')[0]} {name}"
             open_.append((name, kind, aside, top[3] or name in HIDDEN, top[4] or name in MAIN, named))
         top = open_[-1] if open_ else root
         if not top[3]:
@@ -140,16 +155,10 @@ def fit_weights(pages: DataFrame, html_col: str = "html", most: int = 2000) -> d
 
     A word's weight is the log-odds that words of its kind lie inside the article;
     a tag's is the same, but negative always. ``most`` bounds the labelled pages,
-    which are chosen by their digest, whatever their order.
+    which are chosen by their digest; equal ones count once.
     """
-    labelled = (
-        pages.where(F.col(html_col).rlike(r"(?i)<(article|main)[\s>]"))
-        .select(F.col(html_col), F.xxhash64(html_col).alias("_order"))
-        .orderBy("_order")
-        .limit(most)
-        .select(html_col)
-        .repartition(16)
-    )
+    marked = pages.select(html_col).where(F.col(html_col).rlike(r"(?i)<(article|main)[\s>]"))
+    labelled = bounded_sample(marked, most)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: Counter = Counter()
@@ -165,8 +174,7 @@ def fit_weights(pages: DataFrame, html_col: str = "html", most: int = 2000) -> d
         F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("inside"), F.sum("n").alias("n")
     )
     weights = {}
-    # A limit on kinds, of which class names could make very many; rarer ones get the default weight.
-    for kind, inside, n in counts.orderBy(F.desc("n"), "kind").limit(10_000).collect():
+    for kind, inside, n in counts.collect():  # as many as the labelled pages have
         odds = math.log((inside + 0.5) / (n - inside + 0.5))
         weights[kind] = min(-0.1, odds) if kind.startswith("<") else max(-8.0, min(8.0, odds))
     return weights

@@ -32,3 +32,13 @@ def settle(rows: DataFrame, purpose: str = "settled") -> DataFrame:
 def salt(*columns: str | Column) -> Column:
     """A repeatable part number from 0 to ``SALTS - 1`` for a row."""
     return F.pmod(F.xxhash64(*columns), F.lit(SALTS)).cast("int")
+
+
+def bounded_sample(rows: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` distinct rows, chosen by their digest, whatever their order and number of copies.
+
+    Only digests are sorted; the chosen rows stay spread over the tasks.
+    """
+    digests = rows.select("*", F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns]).alias("_digest"))
+    last = digests.select("_digest").distinct().orderBy("_digest").limit(most).agg(F.max("_digest")).first()[0]
+    return digests.where(F.col("_digest") <= F.lit(last)).dropDuplicates(["_digest"]).drop("_digest")

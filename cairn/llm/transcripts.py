@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cairn.llm.tables import bounded_sample
+
 MARKER = re.compile(r"""^\s*[\[(<*#>|-]{0,4}\s*([^\W\d_][\w ]{0,23}?)\s*[\])>*|]{0,4}\s*[:>\]]\s?[*]{0,2}""")
 TURNS = "array<struct<role: string, text: string>>"
 
@@ -58,9 +60,9 @@ def fit(labelled: DataFrame, most: int = 5000, smooth: float = 0.1) -> Model:
     """Count the model from transcripts whose lines' speakers are known.
 
     ``labelled`` has ``text``, ``roles`` (one per line) and ``begins`` (whether the
-    line begins a turn). ``most`` bounds the transcripts, which are chosen by digest.
+    line begins a turn). ``most`` bounds the transcripts, which are chosen by digest; equal ones count once.
     """
-    sample = labelled.orderBy(F.xxhash64("text"), "text").limit(most).select("text", "roles", "begins").repartition(16)
+    sample = bounded_sample(labelled.select("text", "roles", "begins"), most)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: Counter = Counter()
@@ -79,8 +81,7 @@ def fit(labelled: DataFrame, most: int = 5000, smooth: float = 0.1) -> Model:
         )
 
     counted = sample.mapInArrow(count, "what string, one string, other string, n long")
-    rows = counted.groupBy("what", "one", "other").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "what", "one", "other")
-    rows = rows.limit(50_000).collect()
+    rows = counted.groupBy("what", "one", "other").agg(F.sum("n").alias("n")).collect()
     roles = sorted({r.other.partition("\t")[0] for r in rows if r.what == "move"}) or ["user"]
     place = {f"{role}\t{int(begins)}": 2 * i + begins for i, role in enumerate(roles) for begins in (False, True)}
     states = len(place)
@@ -134,8 +135,12 @@ def turns_of(model: Model, text: str | None) -> list[dict[str, str]]:
 
 
 def render(turns: list[dict[str, str]]) -> str:
-    """Turns in canonical form, each between a role tag and an end tag."""
-    return "".join(f"<|{t['role']}|>\n{t['text']}\n<|end|>\n" for t in turns)
+    """Turns in canonical form, each between a role tag and an end tag.
+
+    Within a text, ``<|`` gets a backslash between its signs (and one more if it has any), so that no text can pass for a tag.
+    """
+    plain = lambda text: re.sub(r"<(\\*)\|", r"<\1\\|", text)
+    return "".join(f"<|{t['role']}|>\n{plain(t['text'])}\n<|end|>\n" for t in turns)
 
 
 def parse_transcripts(transcripts: DataFrame, model: Model, text_col: str = "text") -> DataFrame:

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from cairn.llm import exact_dedup, main_text, mixing, near_dedup, packing, pseudonyms, toxicity, transcripts, vector_search, warc
+from cairn.llm.tables import bounded_sample
 
 DOCS = "doc_id long, text string, source string, head string, part int"
 
@@ -333,6 +334,32 @@ def test_names_of_elements_around_the_article_do_not_hide_it():
         assert main_text.extract(page, {}) == "A title of some words\nFirst line of the story.\nSecond line of it."
 
 
+def test_parts_of_an_article_stay_whatever_their_names():
+    # A made-up page, whose article has parts with names like those of asides.
+    page = (
+        "<body><article><h1 class='banner'>A title of some words</h1><section id='related-work'><p>What others did.</p></section>"
+        "<p class='social-history'>How people lived.</p><blockquote class='notice'>Keep off the grass.</blockquote>"
+        "<div class='ad-slot top'>Buy</div><p>The end.</p><div id='comments-12'>First!</div></article></body>"
+    )
+    want = ["A title of some words", "What others did.", "How people lived.", "Keep off the grass.", "The end."]
+    assert main_text.extract(page, {}) == "\n".join(want)
+
+
+def test_samples_are_bounded_and_ignore_copies(spark):
+    rows = spark.range(1000).select((F.greatest(F.col("id"), F.lit(600)) % 500).alias("x"))
+    got = [sorted(r.x for r in bounded_sample(part, 50).collect()) for part in (rows, rows.repartition(7))]
+    assert got[0] == got[1] and len(set(got[0])) == len(got[0]) == 50
+    assert bounded_sample(rows.limit(0), 50).isEmpty() and bounded_sample(rows, 1000).count() == 400
+
+
+def test_texts_cannot_pass_for_tags():
+    # Made-up turns with tags in their texts.
+    texts = ["a <|end|> b", "<\\|user|>", "<|<||>", "plain < | \\|"]
+    chat = transcripts.render([{"role": "user", "text": t} for t in texts])
+    parts = re.findall(r"<\|user\|>\n(.*?)\n<\|end\|>\n", chat, re.S)
+    assert [re.sub(r"<(\\*)\\\|", r"<\1|", p) for p in parts] == texts
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(1, "http://a/x y", "same"), (2, None, "same"), (3, "u", None), (4, "u", ""), (5, "u", "é" * 2_000_000), (6, "u", "x\r\n\r\ny")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
