@@ -42,7 +42,7 @@ SALE_COLUMNS = ["parcelid", "logerror", "transactiondate"]
 
 
 def product_popularity_stream(
-    spark: SparkSession, base_dir: str, state: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, base_dir: str, state: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Running purchases and reorders per product while order lines stream in.
 
@@ -67,7 +67,7 @@ def product_popularity_stream(
 
 
 def parcel_sales_monthly_stream(
-    spark: SparkSession, base_dir: str, state: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, base_dir: str, state: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Monthly valuation-error statistics while sales stream in, late sales in their own month.
 

@@ -48,3 +48,13 @@ def test_restart_and_late_files_do_not_double_count(spark, odd):
     got = {(r.month, r.sales, r.parcels) for r in first.collect()}
     assert got == {tuple(r) for r in want}
     assert {tuple(r) for r in again.collect()} == {tuple(r) for r in first.collect()}
+
+
+@pytest.mark.parametrize("name,table,job", [(n, n.split("_monthly")[0] if "sales" in n else "order_lines", j) for n, j in JOBS])
+def test_many_small_files_share_a_batch(spark, odd, name, table, job):
+    work, state = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-state-")
+    rows = spark.read.parquet(os.path.join(odd, f"{table}.parquet"))
+    rows.repartition(6).write.parquet(os.path.join(work, f"{table}.parquet"))
+    assert_matches(job(spark, work, state=state), odd, streaming.reference_sql(name), tol=1e-9)
+    results = [path for path, folders, _ in os.walk(state) if os.path.basename(path) == "results"]
+    assert results and all(len(os.listdir(path)) == 1 for path in results)
