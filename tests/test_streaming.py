@@ -58,3 +58,11 @@ def test_many_small_files_share_a_batch(spark, odd, name, table, job):
     assert_matches(job(spark, work, state=state), odd, streaming.reference_sql(name), tol=1e-9)
     results = [path for path, folders, _ in os.walk(state) if os.path.basename(path) == "results"]
     assert results and all(len(os.listdir(path)) == 1 for path in results)
+
+
+def test_state_is_kept_on_disk_unless_the_session_names_a_store(spark, odd):
+    state = tempfile.mkdtemp(prefix="stream-state-")
+    jobs.product_popularity_stream(spark, odd, state=state)
+    with open(os.path.join(state, "checkpoint", "offsets", "0")) as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
