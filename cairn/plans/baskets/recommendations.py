@@ -44,7 +44,7 @@ def product_recommendations(spark: SparkSession, base_dir: str, k: int = 10, min
     The number of such pairs doesn't grow with the baskets: it is at most the mean number of pairs in one,
     divided by ``min_support``.
     """
-    owned = settled(history(spark, base_dir).select("user_id", "product_id").distinct(), "owned")
+    owned = settled(history(spark, base_dir, by_user=True).select("user_id", "product_id").distinct(), "owned")
     pairs = settled(product_affinity(spark, base_dir, min_support), "affinity")
     rule = lambda q, p, confidence: pairs.select(
         F.col(q).alias("because_id"), F.col(p).alias("product_id"), F.col(confidence).alias("confidence")
