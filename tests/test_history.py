@@ -47,3 +47,9 @@ def test_a_longer_history_gets_more_tasks(spark, shop, monkeypatch, by_user):
     monkeypatch.setattr(history, "SHARE", 5)
     found = history.history(spark, shop, by_user)
     assert found.rdd.getNumPartitions() >= found.count() / 5 > 8
+
+
+def test_an_aisles_users_are_counted_without_copies_of_its_lines(spark, shop):
+    plan = features.aisle_department_stats(spark, shop)._jdf.queryExecution().optimizedPlan().toString()
+    per_line = [line for line in plan.splitlines() if "Expand" in line and "user_id" in line]
+    assert not per_line
