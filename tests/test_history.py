@@ -53,3 +53,9 @@ def test_an_aisles_users_are_counted_without_copies_of_its_lines(spark, shop):
     plan = features.aisle_department_stats(spark, shop)._jdf.queryExecution().optimizedPlan().toString()
     per_line = [line for line in plan.splitlines() if "Expand" in line and "user_id" in line]
     assert not per_line
+
+
+def test_recency_leaves_a_users_pairs_where_they_are(spark, shop):
+    """Dealing all pairs anew, by their last orders, would let a task's share grow with the history."""
+    plan = features.user_product_recency(spark, shop)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 3
