@@ -1,5 +1,7 @@
 """Long order histories are dealt over as many tasks as they need, with the same results."""
 
+import re
+
 import pytest
 
 from cairn.plans.baskets import decisions, features, history, models
@@ -49,6 +51,25 @@ def test_a_longer_history_gets_more_tasks(spark, shop, monkeypatch, by_user):
     assert found.rdd.getNumPartitions() >= found.count() / 5 > 8
 
 
+@pytest.fixture
+def long_history(spark, monkeypatch):
+    """A few lines count as a long history, and no table as small enough to be copied to all tasks."""
+    monkeypatch.setattr(history, "SHARE", 5)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("job, keys", [
+    (decisions.basket_candidates, "order_id"),
+], ids=lambda value: getattr(value, "__name__", value))
+def test_no_step_falls_back_to_a_few_large_tasks(spark, shop, long_history, job, keys):
+    plan = job(spark, shop)._jdf.queryExecution().executedPlan().toString()
+    # The number of partitions of every shuffle whose first key is one of these.
+    dealt = [int(n) for n in re.findall(rf"hashpartitioning\((?:{keys})#[^)]*, (\d+)\)", plan)]
+    assert dealt and min(dealt) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_an_aisles_users_are_counted_without_copies_of_its_lines(spark, shop):
     plan = features.aisle_department_stats(spark, shop)._jdf.queryExecution().optimizedPlan().toString()
     per_line = [line for line in plan.splitlines() if "Expand" in line and "user_id" in line]
