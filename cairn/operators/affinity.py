@@ -17,12 +17,15 @@ def frequent_pairs(baskets: DataFrame, min_support: float) -> DataFrame:
     frequent than its items, so rare items go first. The largest baskets, fewer
     than a pair needs, can't make a pair frequent alone. So all pairs are taken only
     from the other baskets; in the largest, just those are counted that came up there.
+
+    At most as many items are frequent as a mean basket holds, divided by ``min_support``. So
+    each task gets them all, and the baskets stay as they are dealt.
     """
     n = baskets.agg(F.count_distinct("basket")).first()[0]
     # The product decides, as rounding the share itself could lose pairs at the limit.
     least = max(math.ceil(round(n * min_support, 9)), 1)
-    counts = baskets.groupBy("item").agg(F.count("*").alias("n")).where(F.col("n") >= least)
-    items = baskets.join(counts.select("item"), "item")
+    counts = settled(baskets.groupBy("item").agg(F.count("*").alias("n")).where(F.col("n") >= least), "items")
+    items = baskets.join(F.broadcast(counts.select("item")), "item")
     lists = settled(items.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items")), "baskets")
     sizes = {r.size: r.n for r in lists.groupBy(F.size("items").alias("size")).agg(F.count("*").alias("n")).collect()}
     largest, passed = max(sizes, default=0), 0

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from cairn.operators import affinity
 from cairn.plans.baskets import decisions, features, history, models, recommendations
 
 JOBS = [
@@ -73,6 +74,18 @@ def test_no_step_falls_back_to_a_few_large_tasks(spark, shop, long_history, job,
     assert dealt and min(dealt) > int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_baskets_stay_dealt_while_their_rare_items_go(spark, shop, long_history, monkeypatch):
+    parts, settled = {}, affinity.settled
+
+    def noted(rows, purpose):
+        parts[purpose] = rows.rdd.getNumPartitions()
+        return settled(rows, purpose)
+
+    monkeypatch.setattr(affinity, "settled", noted)
+    recommendations.product_affinity(spark, shop)
+    assert parts["baskets"] > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_an_aisles_users_are_counted_without_copies_of_its_lines(spark, shop):
     plan = features.aisle_department_stats(spark, shop)._jdf.queryExecution().optimizedPlan().toString()
     per_line = [line for line in plan.splitlines() if "Expand" in line and "user_id" in line]
