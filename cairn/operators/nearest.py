@@ -37,8 +37,9 @@ def nearest(places: DataFrame, points: DataFrame, k: int, ties: Sequence[str]) -
 
     A place looks at the points of its own cell and the eight around it. It is
     done if its ``k``-th neighbour is nearer than the edge of these nine cells, since
-    any other point lies beyond. The rest go on with cells four times as wide. Of
-    points at one spot only as many are kept as any place can need.
+    any other point lies beyond. The rest go on with cells twice as wide, so that
+    few more points are compared than needed. Of points at one spot only as many
+    are kept as any place can need.
     """
     spot, theirs = Window.partitionBy("x", "y"), Window.partitionBy("x", "y", "owner")
     ranked = points.select("*", F.row_number().over(spot.orderBy(*ties)).alias("_rank"), F.count("*").over(theirs).alias("_own"))
@@ -65,14 +66,15 @@ def nearest(places: DataFrame, points: DataFrame, k: int, ties: Sequence[str]) -
         last = size >= extent
         # The edge is drawn in a little, so that rounding can't hide a point behind it.
         enough = (F.col("rank") == k) & (F.col("distance") < F.col("edge") * (1 - 1e-9))
-        best = settled(best.withColumn("done", F.lit(last) | enough), "neighbours")
-        ready = best.where("done").select("owner").distinct()
-        done.append((best if last else best.join(ready, "owner", "left_semi")).select(
+        # Only places that are done are stored, each with all its neighbours in one task's file.
+        complete = F.lit(last) | F.max(enough).over(Window.partitionBy("owner"))
+        best = settled(best.withColumn("done", complete).where("done").select("owner", "distance", *names), "neighbours")
+        done.append(best.select(
             "owner", "distance", *[F.col(n).alias(f"near_{t}") for n, t in zip(names, ties, strict=True)]
         ))
         if last:
             return reduce(DataFrame.union, done)
-        left = settled(left.join(ready, "owner", "left_anti"), "places")
+        left = settled(left.join(best.select("owner").distinct(), "owner", "left_anti"), "places")
         if left.isEmpty():
             return reduce(DataFrame.union, done)
-        size *= 4
+        size *= 2

@@ -34,3 +34,20 @@ def test_equals_all_pairs_with_ties_and_crowded_spots(spark, k):
     for o, x, y in places:
         want = sorted((math.sqrt((x - a) ** 2 + (y - b) ** 2), p, n) for p, a, b, n in sales if p != o)[:k]
         assert sorted(got[o]) == want
+
+
+def test_neighbours_are_stored_once(spark, monkeypatch):
+    """A place that has to look farther leaves nothing behind in the narrower cells."""
+    from cairn.operators import nearest as module
+
+    stored, settled = [], module.settled
+
+    def noted(rows, purpose):
+        table = settled(rows, purpose)
+        if purpose == "neighbours":
+            stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(module, "settled", noted)
+    points = spark.createDataFrame([(i, float(i * i), 0.0) for i in range(80)], "owner long, x double, y double")
+    assert module.nearest(points, points, 3, ["owner"]).count() == sum(stored) == 240
